@@ -75,6 +75,12 @@ def _export_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "patient_exports")
 
 
+def _table_stream(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
+    """A named table read as a file stream: new files in its folder become new micro-batches."""
+    return (spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+            .option("recursiveFileLookup", "true").parquet(root))
+
+
 def _one_row(spark: SparkSession, values: dict) -> DataFrame:
     schema = T.StructType([T.StructField(k, T.LongType()) for k in values])
     return spark.createDataFrame([tuple(int(v) for v in values.values())], schema)
@@ -429,7 +435,7 @@ def replay_run_counts(spark, root):
 
 def stream_census_vitals(spark, root):
     census = _census(spark, root)
-    stream = spark.readStream.schema(census.schema).parquet(table_path(root, "census_snapshots"))
+    stream = _table_stream(spark, root, "census_snapshots", census.schema)
     folder = work_dir(spark, "census-stream")
     store = VersionedTable(spark, f"{folder}/history")
     history = _history(spark, root)
@@ -460,7 +466,7 @@ def export_features(spark, root):
 
 def _export_stream(spark, root, with_flags: bool):
     lines = _export_lines(spark, root)
-    stream = spark.readStream.schema(lines.schema).parquet(table_path(root, "patient_exports"))
+    stream = _table_stream(spark, root, "patient_exports", lines.schema)
     folder = work_dir(spark, "export-stream")
     patients = VersionedTable(spark, f"{folder}/patients")
     flags = VersionedTable(spark, f"{folder}/flags") if with_flags else None
