@@ -123,18 +123,19 @@ def latest_report_position(documents: Field | None, label_matches) -> Column:
     Latest means greatest reportedAt; a missing or unparseable time ranks
     below any time, and ties go to the earlier element. Null when no report
     matches. ``label_matches`` maps the label column to a boolean column.
+    Each report's label and time are read once, then ranked.
     """
     if documents is None:
         return F.lit(None).cast("int")
     reports, label, reported_at = _report_parts(documents)
-    ranked = F.transform(reports, lambda d, i: F.struct(
+    keyed = F.transform(reports, lambda d, i: F.struct(
         F.coalesce(label_matches(label(d)), F.lit(False)).alias("hit"),
-        reported_at(d).isNotNull().alias("dated"),
-        F.coalesce(reported_at(d), F.lit(0).cast("timestamp")).alias("at"),
-        (-i).alias("neg_pos"),
-    ))
-    best = F.array_max(F.filter(ranked, lambda r: r["hit"]))
-    return (-best["neg_pos"]).cast("int")
+        reported_at(d).alias("at"), (-i).alias("neg_pos")))
+    ranked = F.transform(F.filter(keyed, lambda r: r["hit"]), lambda r: F.struct(
+        r["at"].isNotNull().alias("dated"),
+        F.coalesce(r["at"], F.lit(0).cast("timestamp")).alias("at"),
+        r["neg_pos"].alias("neg_pos")))
+    return (-F.array_max(ranked)["neg_pos"]).cast("int")
 
 
 def report_at(documents: Field, position: Column) -> Column:

@@ -13,7 +13,11 @@ from pyspark.sql import functions as F
 
 
 def kind(v: Column) -> Column:
-    """Upper-case type name of a variant value: 'STRING', 'OBJECT<...>', 'ARRAY<...>', 'VOID'."""
+    """Upper-case type name of a variant value: 'STRING', 'BIGINT', 'OBJECT<...>', 'VOID'.
+
+    This walks the whole value, so it is used only on small scalar values;
+    the shape tests below avoid it.
+    """
     return F.schema_of_variant(v)
 
 
@@ -22,12 +26,19 @@ def is_null(v: Column) -> Column:
     return v.isNull() | F.is_variant_null(v)
 
 
-def is_string(v: Column) -> Column:
-    return kind(v) == F.lit("STRING")
+def is_object(v: Column) -> Column:
+    """Whether the value is a JSON object; reads no member, so it is cheap on large objects."""
+    return F.try_variant_get(v, "$", "struct<_shape_probe:int>").isNotNull()
 
 
-def is_object(v: Column) -> Column:
-    return kind(v).startswith("OBJECT")
+def is_array(v: Column) -> Column:
+    return F.try_variant_get(v, "$", "array<variant>").isNotNull()
+
+
+def is_string(v: Column) -> Column:
+    """Whether the value is JSON text (not a number or boolean that would also cast to text)."""
+    scalar = ~is_object(v) & ~is_array(v)
+    return F.coalesce(scalar & F.to_json(v).startswith('"'), F.lit(False))
 
 
 def as_list(v: Column) -> Column:
@@ -67,13 +78,12 @@ def truthy(v: Column) -> Column:
     """Whether a JSON value would count as present: non-empty text, list or object,
     a non-zero number, or true. Never null."""
     text = F.to_json(v)
-    k = kind(v)
     return F.coalesce(
         F.when(is_null(v), F.lit(False))
-        .when(k == "BOOLEAN", F.try_variant_get(v, "$", "boolean"))
-        .when(k == "STRING", F.length(F.try_variant_get(v, "$", "string")) > 0)
-        .when(k.startswith("OBJECT"), text != "{}")
-        .when(k.startswith("ARRAY"), text != "[]")
+        .when(is_object(v), text != "{}")
+        .when(is_array(v), text != "[]")
+        .when(is_string(v), F.length(F.try_variant_get(v, "$", "string")) > 0)
+        .when(text.isin("true", "false"), text == "true")
         .otherwise(F.try_variant_get(v, "$", "double") != 0),
         F.lit(False),
     )
@@ -87,10 +97,9 @@ def timestamp(v: Column) -> Column:
     is read in the session zone (UTC). Anything else gives null.
     """
     date = member(v, "$date")
+    number = ~is_null(date) & ~is_string(date) & ~F.to_json(date).isin("true", "false")
     millis = F.coalesce(
-        F.when(kind(date).isin("BIGINT", "INT", "SMALLINT", "TINYINT")
-               | kind(date).startswith("DECIMAL") | (kind(date) == "DOUBLE"),
-               F.try_variant_get(date, "$", "bigint")),
+        F.when(number, F.try_variant_get(date, "$", "bigint")),
         F.try_variant_get(member(date, "$numberLong"), "$", "bigint"),
     )
     text = F.coalesce(

@@ -15,11 +15,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from bedside.operators.features import flag_columns
-from bedside.schemas import FLAG_COLUMNS
+from bedside.operators.features import scored_flags
 
 
 def export_flags(documents: DataFrame) -> DataFrame:
     """_id and the seven flags for each landed export document."""
-    flags = flag_columns(documents)
-    return documents.select("_id", *[flags[name].alias(name) for name in FLAG_COLUMNS])
+    return scored_flags(documents)

@@ -122,20 +122,33 @@ def keyword_rule_flag(fields: Fields, rule: KeywordRule) -> Column:
 
 # ---------------------------------------------------------------- labs
 
-def latest_report(fields: Fields, label_matches) -> tuple[object, Column, Column] | None:
-    documents = fields.get("documents")
+# Helper columns holding each lab rule's latest report while flags are computed.
+_REPORT_PREFIX = "_latest_"
+
+
+def _report_column(rule_name: str) -> str:
+    return _REPORT_PREFIX + rule_name
+
+
+def with_latest_reports(df: DataFrame, selectors: Mapping[str, object]) -> DataFrame:
+    """Add one column per selector holding the latest report it picks (null if none).
+
+    The position is computed in one projection and the report fetched in the
+    next, so later expressions refer to the report by name instead of
+    repeating the search; the optimizer keeps the stages apart because the
+    report is referenced more than once.
+    """
+    documents = Fields(df).get("documents")
     if documents is None:
-        return None
-    position = D.latest_report_position(documents, label_matches)
-    return documents, position, D.report_at(documents, position)
+        return df.withColumns({_report_column(n): F.lit(None) for n in selectors})
+    positions = {f"_pos_{n}": D.latest_report_position(documents, match) for n, match in selectors.items()}
+    staged = df.withColumns(positions)
+    reports = {_report_column(n): D.report_at(documents, F.col(f"_pos_{n}")) for n in selectors}
+    return staged.withColumns(reports).drop(*positions)
 
 
-def lab_breaches(fields: Fields, rule: LabRule) -> list[tuple[str, str, float, Column, Column]]:
+def lab_breaches(documents, report: Column, rule: LabRule) -> list[tuple[str, str, float, Column, Column]]:
     """For each bound of a rule: (attribute, 'min'/'max', threshold, breach test, value)."""
-    found = latest_report(fields, D.exact_label(rule.label))
-    if found is None:
-        return []
-    documents, _, report = found
     out = []
     for attr, (low, high) in rule.bounds.items():
         value = parse_number(D.attribute_text(documents, report, attr))
@@ -146,9 +159,9 @@ def lab_breaches(fields: Fields, rule: LabRule) -> list[tuple[str, str, float, C
     return out
 
 
-def lab_rule_flag(fields: Fields, rule: LabRule) -> Column:
-    tests = [test for _, _, _, test, _ in lab_breaches(fields, rule)]
-    if not tests:
+def _any_breach(documents, report: Column, rule: LabRule) -> Column:
+    tests = [test for _, _, _, test, _ in lab_breaches(documents, report, rule)]
+    if documents is None or not tests:
         return F.lit(False)
     combined = tests[0]
     for t in tests[1:]:
@@ -156,35 +169,50 @@ def lab_rule_flag(fields: Fields, rule: LabRule) -> Column:
     return F.coalesce(combined, F.lit(False))
 
 
+def with_lab_flags(df: DataFrame, rules: Sequence[LabRule]) -> DataFrame:
+    """Add one never-null column per lab rule, named after the rule."""
+    documents = Fields(df).get("documents")
+    staged = with_latest_reports(df, {r.name: D.exact_label(r.label) for r in rules})
+    flags = {r.name: _any_breach(documents, F.col(_report_column(r.name)), r) for r in rules}
+    return staged.withColumns(flags).drop(*[_report_column(r.name) for r in rules])
+
+
 def lab_out_of_range(df: DataFrame, label: str,
-                     bounds: Mapping[str, tuple[float | None, float | None]]) -> Column:
-    """True when the latest ``label`` report has a listed attribute outside its bounds."""
-    return lab_rule_flag(Fields(df), LabRule("flag", label, bounds))
+                     bounds: Mapping[str, tuple[float | None, float | None]],
+                     name: str = "flag") -> DataFrame:
+    """Add ``name``: true when the latest ``label`` report has a listed attribute outside its bounds."""
+    return with_lab_flags(df, [LabRule(name, label, bounds)])
 
 
-def ketones_recorded_flag(fields: Fields) -> Column:
-    found = latest_report(fields, D.lower_label(KETONE_LABEL))
-    if found is None:
-        return F.lit(False)
-    documents, _, report = found
-    return F.coalesce(D.attribute_recorded(documents, report, KETONE_ATTRIBUTE), F.lit(False))
+_KETONES = "ketones"
+
+
+def with_ketones_flag(df: DataFrame, name: str = "flag") -> DataFrame:
+    """Add ``name``: true when the latest urine routine report records urine ketones."""
+    documents = Fields(df).get("documents")
+    staged = with_latest_reports(df, {_KETONES: D.lower_label(KETONE_LABEL)})
+    report = F.col(_report_column(_KETONES))
+    if documents is None:
+        flag = F.lit(False)
+    else:
+        flag = F.coalesce(D.attribute_recorded(documents, report, KETONE_ATTRIBUTE), F.lit(False))
+    return staged.withColumn(name, flag).drop(_report_column(_KETONES))
 
 
 # ---------------------------------------------------------------- scoring
 
-def flag_columns(df: DataFrame) -> dict[str, Column]:
-    """The seven flags as named columns over ``df`` (raw, flattened or export documents)."""
+def score(df: DataFrame) -> DataFrame:
+    """Add the seven never-null flags to every row (raw, flattened or export documents)."""
     fields = Fields(df)
-    flags = {rule.name: keyword_rule_flag(fields, rule) for rule in KEYWORD_RULES}
-    for rule in LAB_RULES:
-        flags[rule.name] = lab_rule_flag(fields, rule)
-    flags["isDiabeticKetosis"] = flags[RBS_RULE.name] & ketones_recorded_flag(fields)
-    return {name: flags[name] for name in FLAG_COLUMNS}
+    keyword_flags = {rule.name: keyword_rule_flag(fields, rule) for rule in KEYWORD_RULES}
+    scored = with_ketones_flag(with_lab_flags(df.withColumns(keyword_flags), LAB_RULES), "_ketones_recorded")
+    scored = scored.withColumn("isDiabeticKetosis", F.col(RBS_RULE.name) & F.col("_ketones_recorded"))
+    return scored.drop("_ketones_recorded")
 
 
-def score(df: DataFrame) -> DataFrame:
-    """Add the seven never-null flags to every row."""
-    return df.withColumns(flag_columns(df))
+def scored_flags(df: DataFrame, keep: Sequence[str] = ("_id",)) -> DataFrame:
+    """``keep`` columns followed by the seven flags."""
+    return score(df).select(*keep, *FLAG_COLUMNS)
 
 
 def feature_table(df: DataFrame) -> DataFrame:
@@ -216,24 +244,24 @@ def keyword_matches(df: DataFrame, rules: Sequence[KeywordRule] = KEYWORD_RULES)
 
 def lab_breach_details(df: DataFrame, rules: Sequence[LabRule] = LAB_RULES) -> DataFrame:
     """One row per patient, rule and attribute of the latest report that breached a bound."""
-    fields = Fields(df)
+    documents = Fields(df).get("documents")
+    schema = ("array<struct<rule:string,attribute:string,value:double,bound:string,"
+              "threshold:double,reportedAt:timestamp>>")
+    if documents is None:
+        return df.select("_id", F.inline(F.array().cast(schema)))
+    staged = with_latest_reports(df, {r.name: D.exact_label(r.label) for r in rules})
     rows = []
     for rule in rules:
-        found = latest_report(fields, D.exact_label(rule.label))
-        if found is None:
-            continue
-        documents, _, report = found
+        report = F.col(_report_column(rule.name))
         reported_at = D.report_time(documents, report)
-        for attr, bound, threshold, test, value in lab_breaches(fields, rule):
+        for attr, bound, threshold, test, value in lab_breaches(documents, report, rule):
             rows.append(F.when(test, F.struct(
                 F.lit(rule.name).alias("rule"), F.lit(attr).alias("attribute"),
                 value.alias("value"), F.lit(bound).alias("bound"),
                 F.lit(threshold).alias("threshold"), reported_at.alias("reportedAt"))))
-    schema = ("struct<rule:string,attribute:string,value:double,bound:string,"
-              "threshold:double,reportedAt:timestamp>")
     if not rows:
-        return df.select("_id", F.inline(F.array().cast(f"array<{schema}>")))
-    return df.select("_id", F.inline(F.array_compact(F.array(*rows))))
+        return df.select("_id", F.inline(F.array().cast(schema)))
+    return staged.select("_id", F.inline(F.array_compact(F.array(*rows))))
 
 
 def latest_lab_reports(df: DataFrame) -> DataFrame:

@@ -154,8 +154,7 @@ def keyword_any(spark, root):
 
 
 def _rule_flag(spark, root, name):
-    p = _patients(spark, root)
-    return _flag(p, name, features.flag_columns(p)[name])
+    return features.scored_flags(_patients(spark, root)).select("_id", name)
 
 
 def relevant_diagnosis(spark, root):
@@ -187,14 +186,12 @@ def diabetic_ketosis(spark, root):
 
 
 def lab_out_of_range(spark, root):
-    p = _patients(spark, root)
     label, bounds = EXAMPLE_LAB
-    return _flag(p, "flag", features.lab_out_of_range(p, label, bounds))
+    return features.lab_out_of_range(_patients(spark, root), label, bounds).select("_id", "flag")
 
 
 def ketones_recorded(spark, root):
-    p = _patients(spark, root)
-    return _flag(p, "flag", features.ketones_recorded_flag(Fields(p)))
+    return features.with_ketones_flag(_patients(spark, root)).select("_id", "flag")
 
 
 def latest_lab_report(spark, root):
@@ -210,8 +207,8 @@ def lab_breach_details(spark, root):
 
 
 def admitted_abg_flags(spark, root):
-    p = cohort.filter_admitted(_patients(spark, root))
-    return _flag(p, "isAbgAbnormal", features.flag_columns(p)["isAbgAbnormal"])
+    admitted = cohort.filter_admitted(_patients(spark, root))
+    return features.scored_flags(admitted).select("_id", "isAbgAbnormal")
 
 
 def respiratory_feature_table(spark, root):
@@ -230,8 +227,8 @@ def export_feature_csv(spark, root):
 
 
 def flag_counts_by_unit(spark, root):
-    p = cohort.filter_admitted(_patients(spark, root))
-    scored = p.select("hospitalName", "unitName", *[c.alias(n) for n, c in features.flag_columns(p).items()])
+    admitted = cohort.filter_admitted(_patients(spark, root))
+    scored = features.scored_flags(admitted, keep=("hospitalName", "unitName"))
     return scored.groupBy("hospitalName", "unitName").agg(
         F.count(F.lit(1)).alias("patients"), *[F.count_if(F.col(n)).alias(n) for n in FLAG_COLUMNS])
 
