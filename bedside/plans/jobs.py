@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from bedside.operators import cohort, vitals
 from bedside.operators.census import applicable_captures
+from bedside.operators.replay import Replay, replay_captures
 from bedside.operators.features import score
 from bedside.operators.reshape import build_base
-from bedside.schemas import FEATURE_COLUMNS, FEATURE_DEFAULT_TYPES, ROSTER_KEYS
+from bedside.schemas import FEATURE_COLUMNS, FEATURE_DEFAULT_TYPES, FLAG_COLUMNS, ROSTER_KEYS
 from bedside.sources.csv_export import write_csv
 from bedside.sources.history import read_history
 from bedside.sources.roster import check_roster
@@ -35,8 +36,27 @@ class RosterRun:
     features_path: str | None
 
 
-def roster_features(patients: DataFrame, roster: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The enriched base table and the enriched feature table for a roster.
+@dataclass
+class RosterTables:
+    """The scored, roster-enriched rows and how to cut the two output tables from them."""
+    enriched: DataFrame
+    base_columns: list[str]
+    feature_columns: list[tuple[str, str | None]]   # (output name, enriched column or None for null)
+
+    def base(self, df: DataFrame | None = None) -> DataFrame:
+        return (df if df is not None else self.enriched).select(*self.base_columns)
+
+    def features(self, df: DataFrame | None = None) -> DataFrame:
+        df = df if df is not None else self.enriched
+        return df.select(*[
+            F.col(source).alias(name) if source is not None
+            else F.lit(None).cast(FEATURE_DEFAULT_TYPES.get(name, "string")).alias(name)
+            for name, source in self.feature_columns
+        ])
+
+
+def roster_features(patients: DataFrame, roster: DataFrame) -> RosterTables:
+    """The enriched base and feature tables for a roster, as one scored frame.
 
     Each distinct roster bed picks its document with the smallest _id
     (admitted or not); each roster row of that bed then gives one row, so a
@@ -52,52 +72,48 @@ def roster_features(patients: DataFrame, roster: DataFrame) -> tuple[DataFrame,
     scored = score(build_base(chosen))
     taken = set(scored.columns)
     extra = [c for c in roster.columns if c not in ROSTER_KEYS]
-    renamed = roster.select(*ROSTER_KEYS, *[F.col(c).alias(c + "_csv" if c in taken else c) for c in extra])
+    renamed_of = {c: c + "_csv" if c in taken else c for c in extra}
+    renamed = roster.select(*ROSTER_KEYS, *[F.col(c).alias(renamed_of[c]) for c in extra])
     cond = ((renamed["hospital_name"] == scored["hospitalName"]) & (renamed["unit_name"] == scored["unitName"])
             & (renamed["bed_no"] == scored["bedNo"]))
-    joined = scored.join(renamed, cond, "inner")
     bed_values = [scored["hospitalName"].alias("hospital_name"), scored["unitName"].alias("unit_name"),
                   scored["bedNo"].alias("bed_no")]
-    extra_renamed = [c + "_csv" if c in taken else c for c in extra]
-    flag_names = set(FEATURE_COLUMNS)
-    base_out = joined.select(*[scored[c] for c in build_base_columns(scored)], *bed_values,
-                             *[renamed[c] for c in extra_renamed])
-    feature_extra = [c for c in extra if c not in flag_names]
-    feats = joined.select(*[scored[c] if c in taken else F.lit(None).cast(FEATURE_DEFAULT_TYPES.get(c, "string")).alias(c)
-                            for c in FEATURE_COLUMNS],
-                          *bed_values, *[renamed[c] for c in feature_extra])
-    return base_out, feats
-
-
-def build_base_columns(scored: DataFrame) -> list[str]:
-    flags = set(FEATURE_COLUMNS[-7:])
-    return [c for c in scored.columns if c not in flags]
+    enriched = scored.join(renamed, cond, "inner").select(
+        *[scored[c] for c in scored.columns], *bed_values, *[renamed[renamed_of[c]] for c in extra])
+    flags = set(FLAG_COLUMNS)
+    base_columns = [c for c in scored.columns if c not in flags] + list(ROSTER_KEYS) + [renamed_of[c] for c in extra]
+    feature_set = set(FEATURE_COLUMNS)
+    feature_columns = [(c, c if c in taken else None) for c in FEATURE_COLUMNS]
+    feature_columns += [(k, k) for k in ROSTER_KEYS]
+    feature_columns += [(c, renamed_of[c]) for c in extra if c not in feature_set]
+    return RosterTables(enriched, base_columns, feature_columns)
 
 
 def roster_feature_job(patients: DataFrame, roster: DataFrame, out_dir: str | None) -> RosterRun:
     """Score the roster's patients; write base and feature CSVs under ``out_dir``.
 
-    Nothing is written when no roster row matches. Returns the feature rows
-    with the number of roster rows listed and matched.
+    The enriched, scored rows are computed once and written as Parquet; both
+    CSV exports and the returned feature rows are read from that table, so the
+    scoring plan runs a single time. Nothing is exported when no roster row
+    matches. Returns the feature rows with the number of roster rows listed
+    and matched.
     """
     roster = check_roster(roster)
-    base_out, feats = roster_features(patients, roster)
+    tables = roster_features(patients, roster)
     listed = roster.count()
-    observed = Observation("roster_features")
-    counted = feats.observe(observed, F.count(F.lit(1)).alias("rows"))
+    if out_dir is None:
+        features = tables.features()
+        return RosterRun(features, listed, features.count(), None, None)
+    scored_path = f"{out_dir}/scored"
+    tables.enriched.write.parquet(scored_path)
+    scored = tables.enriched.sparkSession.read.parquet(scored_path)
+    matched = scored.count()
     base_path = features_path = None
-    matched = 0
-    if out_dir is not None:
-        features_path = f"{out_dir}/features.csv"
-        if write_csv(counted, features_path):
-            matched = int(observed.get["rows"])
-            base_path = f"{out_dir}/base.csv"
-            write_csv(base_out, base_path)
-        else:
-            features_path = None
-    else:
-        matched = feats.count()
-    return RosterRun(feats, listed, matched, base_path, features_path)
+    if matched:
+        features_path, base_path = f"{out_dir}/features.csv", f"{out_dir}/base.csv"
+        write_csv(tables.features(scored), features_path)
+        write_csv(tables.base(scored), base_path)
+    return RosterRun(tables.features(scored), listed, matched, base_path, features_path)
 
 
 # ---------------------------------------------------------------- reading history
@@ -202,6 +218,20 @@ def apply_captures(spark: SparkSession, census: DataFrame, manifest: DataFrame,
     return runs
 
 
+def replay_census(census: DataFrame, manifest: DataFrame, history: DataFrame,
+                  store: VersionedTable | None = None) -> Replay:
+    """Apply every complete capture, in order, to ``history`` in one pass.
+
+    Gives the same history as ``apply_captures`` without rewriting it once per
+    capture (see ``bedside.operators.replay``). With ``store`` the result is
+    published as one version named by the last applied capture.
+    """
+    replay = replay_captures(census, applicable_captures(manifest), history)
+    if store is not None and replay.captures:
+        store.publish(replay.history, snapshot_id=replay.captures[-1].snapshot_id)
+    return replay
+
+
 def current_history(spark: SparkSession, store: VersionedTable, fallback: DataFrame | None = None) -> DataFrame:
     """The store's current version with declared types, or ``fallback`` when empty."""
     if store.current() is None and fallback is not None:

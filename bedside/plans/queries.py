@@ -20,6 +20,7 @@ from bedside.functions.fields import Fields
 from bedside.operators import census as census_ops
 from bedside.operators import cohort, features, history_stats, vitals
 from bedside.operators.exports import export_flags
+from bedside.operators.replay import run_counts as replay_counts
 from bedside.operators.reshape import NOTE_COLUMNS, build_base, flatten_structs
 from bedside.operators.serialize import serialize_columns
 from bedside.plans import jobs
@@ -415,19 +416,12 @@ def late_verified_readings(spark, root):
 
 
 def replay_census_history(spark, root):
-    store = VersionedTable(spark, work_dir(spark, "history-replay"))
-    history = _history(spark, root)
-    jobs.apply_captures(spark, _census(spark, root), _manifest(spark, root), store, history)
-    return jobs.current_history(spark, store, history)
+    return jobs.replay_census(_census(spark, root), _manifest(spark, root), _history(spark, root)).history
 
 
 def replay_run_counts(spark, root):
-    store = VersionedTable(spark, work_dir(spark, "history-replay"))
-    runs = jobs.apply_captures(spark, _census(spark, root), _manifest(spark, root), store, _history(spark, root))
-    schema = ("snapshot_id bigint, census bigint, snapshot_rows bigint, rows_added bigint, "
-              "history_rows bigint, discharged_rows bigint")
-    return spark.createDataFrame([(r.snapshot_id, r.census, r.snapshot_rows, r.rows_added, r.history_rows,
-                                   r.discharged_rows) for r in runs], schema)
+    replay = jobs.replay_census(_census(spark, root), _manifest(spark, root), _history(spark, root))
+    return replay_counts(replay)
 
 
 def stream_census_vitals(spark, root):

@@ -71,3 +71,20 @@ def test_export_stream_equals_batch_upsert(spark, data_dir, scratch):
     assert flags.read().count() == expected.count()
     bad = quarantined(spark, f"{scratch}/work")
     assert bad.count() == parse_lines(lines).where("reason IS NOT NULL").count()
+
+
+def test_single_pass_replay_equals_capture_by_capture_fold(spark, data_dir, scratch):
+    from bedside.operators.replay import run_counts
+
+    for folder in ("sf0.001", "odd"):
+        root = data_dir / folder
+        census = spark.read.parquet(str(root / "census_snapshots.parquet"))
+        manifest = spark.read.parquet(str(root / "snapshot_manifest.parquet"))
+        history = read_history(spark, str(root / "vitals_history.parquet"))
+        store = VersionedTable(spark, f"{scratch}/{folder}")
+        runs = jobs.apply_captures(spark, census, manifest, store, history)
+        replay = jobs.replay_census(census, manifest, history)
+        assert same_rows(replay.history, read_history(spark, store))
+        expected = [(r.snapshot_id, r.census, r.snapshot_rows, r.rows_added, r.history_rows, r.discharged_rows)
+                    for r in runs]
+        assert [tuple(r) for r in run_counts(replay).collect()] == expected
