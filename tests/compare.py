@@ -38,7 +38,7 @@ def norm(value):
     if isinstance(value, dict):
         return tuple(sorted((str(k), norm(v)) for k, v in value.items()))
     if hasattr(value, "asDict"):
-        return tuple(norm(v) for v in value)
+        return tuple(sorted((k, norm(v)) for k, v in value.asDict().items()))
     if isinstance(value, (list, tuple)):
         return tuple(norm(v) for v in value)
     return value
