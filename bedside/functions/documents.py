@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from bedside.functions import variant_sql as S
 from bedside.functions import variants as V
 from bedside.functions.fields import Field, Fields
 from bedside.functions.text import empty_texts
@@ -36,20 +37,7 @@ def note_values(final_notes: Field | None, display_name: str) -> Column:
         return empty_texts()
     notes = final_notes.column
     if isinstance(final_notes.dtype, T.VariantType):
-        def from_note(n: Column) -> Column:
-            content = V.member(n, "content")
-            first = F.when(V.as_list(content).isNotNull(), F.get(V.as_list(content), 0)).when(
-                V.is_object(content), content)
-            components = F.coalesce(V.objects_or_list(V.member(first, "components")),
-                                    F.array().cast("array<variant>"))
-            wanted = F.filter(components, lambda c: V.is_object(c)
-                              & V.is_string(V.member(c, "displayName"))
-                              & (F.try_variant_get(c, "$.displayName", "string") == display_name)
-                              & ~V.is_null(V.member(c, "value")))
-            return F.transform(wanted, lambda c: V.element_text(V.member(c, "value")))
-
-        lists = F.transform(F.coalesce(V.as_list(notes), F.array().cast("array<variant>")), from_note)
-        return F.coalesce(F.flatten(lists), empty_texts())
+        return F.expr(S.note_values(final_notes.sql, display_name))
 
     def typed_note(n: Column) -> Column:
         components = F.coalesce(F.get(n["content"], 0)["components"],
@@ -72,13 +60,7 @@ def plucked_texts(orders_of_kind: Field | None, key: str) -> Column:
         return empty_texts()
     c, dtype = orders_of_kind.column, orders_of_kind.dtype
     if isinstance(dtype, T.VariantType):
-        def texts(e: Column) -> Column:
-            value = V.member(e, key)
-            return F.when(V.as_list(value).isNotNull(),
-                          F.transform(V.as_list(value), V.element_text)
-                          ).otherwise(F.array(V.element_text(value)))
-        spliced = F.flatten(F.transform(F.coalesce(V.as_list(c), F.array().cast("array<variant>")), texts))
-        return F.coalesce(F.filter(spliced, lambda t: t.isNotNull()), empty_texts())
+        return F.expr(S.plucked_texts(orders_of_kind.sql, key))
     if not isinstance(dtype, T.ArrayType) or not isinstance(dtype.elementType, T.StructType):
         return empty_texts()
     if key not in dtype.elementType.fieldNames():
@@ -127,6 +109,8 @@ def latest_report_position(documents: Field | None, label_matches) -> Column:
     """
     if documents is None:
         return F.lit(None).cast("int")
+    if isinstance(documents.dtype, T.VariantType):
+        return F.expr(S.latest_report_position(documents.sql, label_matches.sql))
     reports, label, reported_at = _report_parts(documents)
     keyed = F.transform(reports, lambda d, i: F.struct(
         F.coalesce(label_matches(label(d)), F.lit(False)).alias("hit"),
@@ -186,12 +170,23 @@ def attribute_recorded(documents: Field, report: Column, name: str) -> Column:
     return F.coalesce(attr["value"].isNotNull(), F.lit(False))
 
 
-def exact_label(label: str):
+class LabelTest:
+    """A predicate on a report's label, as a column function and as SQL text over ``{label}``."""
+
+    def __init__(self, build, sql: str):
+        self._build, self.sql = build, sql
+
+    def __call__(self, label: Column) -> Column:
+        return self._build(label)
+
+
+def exact_label(label: str) -> LabelTest:
     """Label predicate: equal as exact text."""
-    return lambda c: c == F.lit(label)
+    return LabelTest(lambda c: c == F.lit(label), "{label} = " + S.literal(label).replace("{", "{{").replace("}", "}}"))
 
 
-def lower_label(label: str):
+def lower_label(label: str) -> LabelTest:
     """Label predicate: equal after lower-casing the report's label (no trimming)."""
-    return lambda c: F.lower(c) == F.lit(label)
+    return LabelTest(lambda c: F.lower(c) == F.lit(label),
+                     "lower({label}) = " + S.literal(label).replace("{", "{{").replace("}", "}}"))
 

@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from bedside.functions import variant_sql as S
+
 
 def quoted(name: str) -> Column:
     """Column by exact name, even when the name holds dots or spaces."""
@@ -25,6 +27,7 @@ def quoted(name: str) -> Column:
 class Field:
     column: Column
     dtype: T.DataType
+    sql: str    # the same value as SQL expression text
 
 
 class Fields:
@@ -36,19 +39,19 @@ class Fields:
     def get(self, path: str) -> Field | None:
         flat = path.replace(".", "_")
         if flat in self._schema:
-            return Field(quoted(flat), self._schema[flat])
+            return Field(quoted(flat), self._schema[flat], S.column(flat))
         if path in self._schema:
-            return Field(quoted(path), self._schema[path])
+            return Field(quoted(path), self._schema[path], S.column(path))
         parts = path.split(".")
         head = parts[0]
         if head not in self._schema:
             return None
-        column, dtype = quoted(head), self._schema[head]
+        column, dtype, sql = quoted(head), self._schema[head], S.column(head)
         for i, part in enumerate(parts[1:], start=1):
             if isinstance(dtype, T.VariantType):
-                rest = "".join(f"['{p}']" for p in parts[i:])
-                return Field(F.try_variant_get(column, "$" + rest, "variant"), T.VariantType())
+                sql = S.path(sql, parts[i:])
+                return Field(F.expr(sql), T.VariantType(), sql)
             if not isinstance(dtype, T.StructType) or part not in dtype.fieldNames():
                 return None
-            column, dtype = column.getField(part), dtype[part].dataType
-        return Field(column, dtype)
+            column, dtype, sql = column.getField(part), dtype[part].dataType, f"{sql}.{S.column(part)}"
+        return Field(column, dtype, sql)

@@ -16,6 +16,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from bedside.functions import variant_sql as S
 from bedside.functions import variants as V
 from bedside.functions.fields import Field
 
@@ -41,13 +42,7 @@ def text_list(field: Field | None) -> Column:
             texts = F.transform(c, lambda e: F.to_json(e) if _is_complex(element) else e.cast("string"))
         return F.coalesce(F.filter(texts, lambda t: t.isNotNull()), empty_texts())
     if isinstance(dtype, T.VariantType):
-        elements = F.filter(F.transform(V.as_list(c), V.element_text), lambda t: t.isNotNull())
-        return F.coalesce(
-            F.when(V.as_list(c).isNotNull(), elements)
-            .when(V.is_null(c) | V.is_object(c), empty_texts())
-            .otherwise(F.array(V.element_text(c))),
-            empty_texts(),
-        )
+        return F.expr(S.text_list(field.sql))
     if isinstance(dtype, T.StructType) or isinstance(dtype, T.MapType):
         return empty_texts()
     return F.when(c.isNotNull(), F.array(c.cast("string"))).otherwise(empty_texts())

@@ -28,7 +28,7 @@ from bedside.schemas import FLAG_COLUMNS, HISTORY_COLUMNS
 from bedside.session import configure, read_table, table_path, work_dir
 from bedside.sources.csv_export import read_csv_text, write_csv
 from bedside.sources.documents import allowed_fields
-from bedside.sources.exports import land, newest_versions, parse_lines, quarantine, upsert
+from bedside.sources.exports import land, parse_lines, quarantine, upsert
 from bedside.sources.history import read_history
 from bedside.sources.roster import read_roster
 from bedside.sources.store import VersionedTable
@@ -452,7 +452,9 @@ def upsert_patient_exports(spark, root):
 
 
 def export_features(spark, root):
-    return export_flags(newest_versions(land(parse_lines(_export_lines(spark, root)))))
+    store = VersionedTable(spark, work_dir(spark, "landed-patients"))
+    store.publish(upsert(None, land(parse_lines(_export_lines(spark, root)))))
+    return export_flags(store.read())
 
 
 def _export_stream(spark, root, with_flags: bool):
