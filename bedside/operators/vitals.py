@@ -127,6 +127,17 @@ def _reading_key(df: DataFrame) -> DataFrame:
 _READING_KEY = ("vitalTimestamp", "_hr_n", "_hr_t", "_rr_n", "_rr_t")
 
 
+def within_snapshot(history: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """History rows of encounters that the snapshot holds.
+
+    Only these can match a snapshot reading or pass on an experiment flag, and
+    the snapshot's encounters are a census (small next to the accumulated
+    history), so the semi join lets adaptive execution broadcast them and
+    later steps touch only the current patients' rows.
+    """
+    return history.join(snapshot_encounters(snapshot), list(ENCOUNTER), "left_semi")
+
+
 def new_vitals(history: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Snapshot rows (with a complete key) that match no stored reading.
 
@@ -137,7 +148,7 @@ def new_vitals(history: DataFrame, snapshot: DataFrame) -> DataFrame:
     copies in the history cost nothing downstream.
     """
     columns = snapshot.columns
-    stored = _reading_key(history.where(_key_present())).select(*ENCOUNTER, *_READING_KEY).distinct()
+    stored = _reading_key(within_snapshot(history, snapshot)).select(*ENCOUNTER, *_READING_KEY).distinct()
     fresh = _reading_key(snapshot.where(_key_present()))
     cond = [fresh[c] == stored[c] for c in ENCOUNTER] + [fresh[c].eqNullSafe(stored[c]) for c in _READING_KEY]
     return fresh.join(stored, cond, "left_anti").select(*columns)
@@ -169,7 +180,7 @@ def latest_experiment_flag(history: DataFrame) -> DataFrame:
 def inherit_experiment_flag(new_rows: DataFrame, history: DataFrame) -> DataFrame:
     """Stamp new readings with their encounter's latest stored flag (false without history)."""
     columns = new_rows.columns
-    latest = latest_experiment_flag(history).select(
+    latest = latest_experiment_flag(within_snapshot(history, new_rows)).select(
         *ENCOUNTER, F.col("isChosenForExperiment").alias("_flag"), F.lit(True).alias("_has_history"))
     joined = new_rows.join(latest, list(ENCOUNTER), "left")
     flag = F.when(F.col("_has_history"), F.col("_flag")).otherwise(F.lit(False))
