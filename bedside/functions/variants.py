@@ -12,15 +12,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def kind(v: Column) -> Column:
-    """Upper-case type name of a variant value: 'STRING', 'BIGINT', 'OBJECT<...>', 'VOID'.
-
-    This walks the whole value, so it is used only on small scalar values;
-    the shape tests below avoid it.
-    """
-    return F.schema_of_variant(v)
-
-
 def is_null(v: Column) -> Column:
     """True for SQL null and for JSON null."""
     return v.isNull() | F.is_variant_null(v)
@@ -56,11 +47,6 @@ def member(v: Column, key: str) -> Column:
     return F.try_variant_get(v, "$['" + key.replace("'", "\\'") + "']", "variant")
 
 
-def objects_or_list(v: Column) -> Column:
-    """A value that may be one object or a list of them, as a list."""
-    return F.when(as_list(v).isNotNull(), as_list(v)).when(is_object(v), F.array(v))
-
-
 def scalar_text(v: Column) -> Column:
     """Text of a string, number or boolean value; null for objects, lists and null."""
     scalar = ~is_null(v) & ~is_object(v) & as_list(v).isNull()

@@ -10,7 +10,6 @@ propagates, so a damaged store is never silently replaced by a fresh one.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bedside.functions.fields import quoted
@@ -55,8 +54,3 @@ def read_history(spark: SparkSession, location: str | VersionedTable, fmt: str =
         df = spark.read.format(fmt).load(location)
     return typed_history(df)
 
-
-def history_counts(df: DataFrame) -> DataFrame:
-    """Total rows and rows marked discharged, in one pass."""
-    return df.agg(F.count(F.lit(1)).alias("total_rows"),
-                  F.count_if(F.col("isDischarged")).alias("discharged_rows"))
