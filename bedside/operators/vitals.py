@@ -194,7 +194,7 @@ def inherit_experiment_flag(new_rows: DataFrame, history: DataFrame,
 
 
 def merge_vitals(history: DataFrame, snapshot: DataFrame, snapshot_is_empty: bool | None = None,
-                 added_marker: str | None = None) -> DataFrame:
+                 added_marker: str | None = None, lookup: DataFrame | None = None) -> DataFrame:
     """Merge a reading snapshot into the stored history.
 
     Stored rows come back unchanged except for isDischarged; readings the
@@ -204,8 +204,14 @@ def merge_vitals(history: DataFrame, snapshot: DataFrame, snapshot_is_empty: boo
     the caller already knows it, saving one job. ``added_marker`` names an
     extra boolean column that is true on appended rows, for counting during
     the write.
+
+    ``lookup`` is the whole stored history when ``history`` holds only the
+    rows that may still change (those not yet discharged): discharge marking
+    then touches ``history`` alone, while new readings and inherited flags are
+    judged against ``lookup``.
     """
     history = conform_history(history)
+    lookup = history if lookup is None else conform_history(lookup)
     snapshot = conform_columns(snapshot, HISTORY_SCHEMA, HISTORY_FLAG_DEFAULTS, keep_others=False)
     if snapshot_is_empty is None:
         snapshot_is_empty = snapshot.isEmpty()
@@ -215,7 +221,7 @@ def merge_vitals(history: DataFrame, snapshot: DataFrame, snapshot_is_empty: boo
         marked = marked.withColumn(added_marker, F.lit(False))
     if snapshot_is_empty:
         return marked.select(*columns)
-    added = inherit_experiment_flag(new_vitals(history, snapshot), history, snapshot)
+    added = inherit_experiment_flag(new_vitals(lookup, snapshot), lookup, snapshot)
     if added_marker:
         added = added.withColumn(added_marker, F.lit(True))
     return marked.unionByName(added, allowMissingColumns=True).select(*columns)

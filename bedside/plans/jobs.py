@@ -19,7 +19,7 @@ from bedside.operators.features import score
 from bedside.operators.reshape import build_base
 from bedside.schemas import FEATURE_COLUMNS, FEATURE_DEFAULT_TYPES, FLAG_COLUMNS, ROSTER_KEYS
 from bedside.sources.csv_export import write_csv
-from bedside.sources.history import read_history
+from bedside.sources.history import read_history, typed_history
 from bedside.sources.roster import check_roster
 from bedside.sources.store import Version, VersionedTable
 
@@ -135,6 +135,8 @@ class UpdateResult:
 
 
 _ADDED = "_added"
+# Closed segments a history version may reference before the next update rewrites them into one.
+MAX_CLOSED_SEGMENTS = 64
 
 
 def update_history(spark: SparkSession, snapshot: DataFrame, store: VersionedTable,
@@ -146,24 +148,36 @@ def update_history(spark: SparkSession, snapshot: DataFrame, store: VersionedTab
     and counted. When history and snapshot are both empty nothing is
     published. The counts are gathered while the new version is written, so
     the merge runs once.
+
+    Discharged rows never change again, so the new version keeps the store's
+    closed segments as they are and rewrites only the rows that may still
+    change (open rows, newly discharged rows and new readings).
     """
+    kept = store.closed_segments() if history is None else None
+    if kept is not None and len(kept) > MAX_CLOSED_SEGMENTS:
+        kept = None    # compact: rewrite everything into one closed and one open segment
     if history is None:
         history = read_history(spark, store)
+    changing = history
+    if kept is not None:
+        changing = typed_history(store.read(open_only=True))
+    else:
+        kept = []
     key_missing = F.col("cpmrn").isNull() | F.col("encounter").isNull()
     stats = snapshot.agg(F.count(F.lit(1)).alias("rows"), F.count_if(key_missing).alias("rejected")).first()
     result = UpdateResult(rejected_rows=int(stats.rejected), snapshot_rows=int(stats.rows))
     snapshot_is_empty = result.snapshot_rows == 0
     if snapshot_is_empty and history.isEmpty():
         return result
-    merged = vitals.merge_vitals(history, snapshot, snapshot_is_empty, added_marker=_ADDED)
+    merged = vitals.merge_vitals(changing, snapshot, snapshot_is_empty, added_marker=_ADDED, lookup=history)
     observed = Observation("history_update")
-    counted = merged.observe(observed, F.count(F.lit(1)).alias("total"),
-                             F.count_if(F.col("isDischarged")).alias("discharged"),
-                             F.count_if(F.col(_ADDED)).alias("added")).drop(_ADDED)
-    result.version = store.publish(counted, snapshot_id=snapshot_id)
-    metrics = observed.get
-    result.total_rows, result.discharged_rows = int(metrics["total"]), int(metrics["discharged"])
-    result.rows_added = int(metrics["added"])
+    counted = merged.observe(observed, F.count_if(F.col(_ADDED)).alias("added")).drop(_ADDED)
+    version, written_open, written_closed = store.publish_segmented(counted, "isDischarged", kept, snapshot_id)
+    result.version = version
+    kept_rows = sum(seg.rows for seg in kept)
+    result.total_rows = kept_rows + written_open + written_closed
+    result.discharged_rows = kept_rows + written_closed
+    result.rows_added = int(observed.get["added"])
     return result
 
 
