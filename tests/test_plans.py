@@ -28,6 +28,10 @@ def test_per_document_queries_do_not_shuffle(spark, data_dir, name):
 
 
 def test_filters_reach_the_scan(spark, data_dir):
-    df = queries.admitted_features(spark, str(data_dir / "sf0.001"))
-    plan = physical_plan(df)
-    assert "PushedFilters: [EqualTo(isCurrentlyAdmitted,true)]" in plan or "isCurrentlyAdmitted" in plan
+    plan = physical_plan(queries.admitted_features(spark, str(data_dir / "sf0.001")))
+    assert "EqualTo(isCurrentlyAdmitted,true)" in plan
+
+
+def test_history_reports_read_only_the_columns_they_use(spark, data_dir):
+    plan = physical_plan(queries.vitals_as_numbers(spark, str(data_dir / "sf0.001")))
+    assert "ReadSchema: struct<cpmrn:string,encounter:string,HR:string,RR:string,vitalTimestamp:timestamp>" in plan
