@@ -48,3 +48,15 @@ def test_approximate_encounter_counts_are_within_five_percent(spark, data_dir):
     for r in per_unit:
         expected = exact_units.get((r.hospitalName, r.unitName), 0)
         assert abs(r.encounters - expected) <= 0.05 * expected
+
+
+def test_command_line_live_run_then_rerun_adds_nothing(spark, data_dir, scratch):
+    from bedside.__main__ import main
+
+    root = data_dir / "sf0.001"
+    args = ["live", "--patients", str(root / "patients.parquet"), "--history", f"{scratch}/store",
+            "--seed", str(root / "vitals_history.parquet")]
+    first = main(args)
+    again = main(args)
+    assert first["rows_added"] > 0 and again["rows_added"] == 0
+    assert again["total_rows"] == first["total_rows"]
