@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bedside.functions.numbers import comparable_parts
-from bedside.operators.vitals import flag_rank, vitals_as_numbers
+from bedside.operators.vitals import key_flag, latest_key, vitals_as_numbers
 from bedside.schemas import ENCOUNTER
 
 def _keyed():
@@ -20,17 +20,11 @@ def _keyed():
 _READING = ("cpmrn", "encounter", "vitalTimestamp", "HR", "RR")
 
 
-def _latest_order():
-    return F.struct(F.col("vitalTimestamp").isNotNull().alias("dated"),
-                    F.coalesce("vitalTimestamp", F.lit(0).cast("timestamp")).alias("at"),
-                    flag_rank().alias("rank"), F.col("isChosenForExperiment").alias("flag"))
-
-
 def experiment_encounters(history: DataFrame) -> DataFrame:
     """Encounters whose latest reading carries a true experiment flag, with flag counts."""
     chosen = F.coalesce(F.col("isChosenForExperiment"), F.lit(False))
     stats = history.where(_keyed()).groupBy(*ENCOUNTER).agg(
-        F.max(_latest_order())["flag"].alias("_latest"),
+        key_flag(F.max(latest_key())).alias("_latest"),
         F.count(F.lit(1)).alias("readings"),
         F.count_if(chosen).alias("chosen_readings"),
         F.min(F.when(chosen, F.col("vitalTimestamp"))).alias("first_chosen_at"))

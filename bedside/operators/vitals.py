@@ -160,21 +160,45 @@ def flag_rank() -> Column:
     return F.when(flag, 2).when(~flag, 1).otherwise(0)
 
 
+# Readings without a time sort below every valid time (Spark times span years 1 to 9999,
+# whose microseconds times 4 lie far above this).
+_UNDATED = -(1 << 62)
+
+
+def latest_key() -> Column:
+    """One sortable long per row: reading time first, then the flag rank.
+
+    The time in microseconds is multiplied by 4 and the rank (true 2, false
+    1, null 0) added, so ``max`` of this key picks the latest reading and,
+    among equal times, true over false over null. A plain long keeps the
+    aggregation hash-based with map-side partial results.
+    """
+    micros = F.unix_micros(F.col("vitalTimestamp"))
+    return F.coalesce(micros * 4, F.lit(_UNDATED)) + flag_rank()
+
+
+def key_time(key: Column) -> Column:
+    """The reading time encoded in a ``latest_key`` (null for undated readings)."""
+    return F.when(key >= F.lit(_UNDATED + 4), F.timestamp_micros(F.shiftright(key, 2)))
+
+
+def key_flag(key: Column) -> Column:
+    """The experiment flag encoded in a ``latest_key``."""
+    rank = key.bitwiseAND(F.lit(3))
+    return F.when(rank == 2, F.lit(True)).when(rank == 1, F.lit(False))
+
+
 def latest_experiment_flag(history: DataFrame) -> DataFrame:
     """Per encounter: the flag of its most recent reading and that reading's time.
 
     The most recent reading has the greatest vitalTimestamp (null lowest);
     among tied rows true wins over false and false over null. Computed as one
-    max over a sortable struct, so partial aggregates shrink each encounter
+    ``max`` over ``latest_key``, so partial aggregates shrink each encounter
     to one row per task before the shuffle, however many readings it has.
     """
-    order = F.struct(F.col("vitalTimestamp").isNotNull().alias("dated"),
-                     F.coalesce("vitalTimestamp", F.lit(0).cast("timestamp")).alias("at"),
-                     flag_rank().alias("rank"), F.col("vitalTimestamp").alias("ts"),
-                     F.col("isChosenForExperiment").alias("flag"))
-    latest = history.where(_key_present()).groupBy(*ENCOUNTER).agg(F.max(order).alias("m"))
-    return latest.select(*ENCOUNTER, F.col("m.flag").alias("isChosenForExperiment"),
-                         F.col("m.ts").alias("latest_reading_at"))
+    latest = history.where(_key_present()).groupBy(*ENCOUNTER).agg(F.max(latest_key()).alias("_key"))
+    return latest.select(*ENCOUNTER, key_flag(F.col("_key")).alias("isChosenForExperiment"),
+                         key_time(F.col("_key")).alias("latest_reading_at"))
 
 
 def inherit_experiment_flag(new_rows: DataFrame, history: DataFrame,
