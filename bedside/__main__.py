@@ -98,7 +98,7 @@ def main(argv: list[str] | None = None) -> dict:
         out.update({"applied": [c.snapshot_id for c in replay.captures]})
     elif args.job == "stream-census":
         store = VersionedTable(spark, args.history)
-        schema = spark.read.parquet(args.census_dir).schema
+        schema = spark.read.option("recursiveFileLookup", "true").parquet(args.census_dir).schema
         source = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(args.census_dir)
         query = stream_census_vitals(spark, source, lambda: spark.read.parquet(args.manifest), store, args.work,
                                      _seed(spark, store, args.seed), available_now=args.every is None,
@@ -108,7 +108,7 @@ def main(argv: list[str] | None = None) -> dict:
     elif args.job == "stream-exports":
         patients = VersionedTable(spark, args.patients_store)
         flags = VersionedTable(spark, args.flags_store) if args.flags_store else None
-        schema = spark.read.parquet(args.exports_dir).schema
+        schema = spark.read.option("recursiveFileLookup", "true").parquet(args.exports_dir).schema
         source = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(args.exports_dir)
         stream_patient_exports(spark, source, patients, args.work, flags).awaitTermination()
         out.update({"version": patients.current().sequence if patients.current() else None})

@@ -60,3 +60,35 @@ def test_command_line_live_run_then_rerun_adds_nothing(spark, data_dir, scratch)
     again = main(args)
     assert first["rows_added"] > 0 and again["rows_added"] == 0
     assert again["total_rows"] == first["total_rows"]
+
+
+def test_command_line_roster_and_replay(spark, data_dir, scratch):
+    from bedside.__main__ import main
+
+    root = data_dir / "sf0.001"
+    roster_csv = f"{scratch}/roster"
+    spark.read.parquet(str(root / "bed_roster.parquet")).write.option("header", True).option("escape", '"') \
+        .csv(roster_csv)
+    run = main(["roster", "--patients", str(root / "patients.parquet"), "--roster", roster_csv,
+                "--out", f"{scratch}/out"])
+    assert run["listed"] == spark.read.parquet(str(root / "bed_roster.parquet")).count()
+    assert run["matched"] > 0 and run["features"] and run["base"]
+    replay = main(["replay", "--census", str(root / "census_snapshots.parquet"),
+                   "--manifest", str(root / "snapshot_manifest.parquet"), "--history", f"{scratch}/history",
+                   "--seed", str(root / "vitals_history.parquet")])
+    assert replay["applied"] == [1, 2, 3, 4, 5, 7, 8, 9]
+
+
+def test_command_line_streams(spark, data_dir, scratch):
+    from bedside.__main__ import main
+
+    root = data_dir / "sf0.001"
+    spark.read.parquet(str(root / "census_snapshots.parquet")).write.parquet(f"{scratch}/census/part1")
+    spark.read.parquet(str(root / "patient_exports.parquet")).write.parquet(f"{scratch}/exports/part1")
+    census = main(["stream-census", "--census-dir", f"{scratch}/census",
+                   "--manifest", str(root / "snapshot_manifest.parquet"), "--history", f"{scratch}/history",
+                   "--work", f"{scratch}/census-work", "--seed", str(root / "vitals_history.parquet")])
+    assert census["last_applied"] == 9
+    exports = main(["stream-exports", "--exports-dir", f"{scratch}/exports", "--patients-store",
+                    f"{scratch}/patients", "--work", f"{scratch}/export-work", "--flags-store", f"{scratch}/flags"])
+    assert exports["version"] == 1
