@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from bedside.operators.exports import export_flags
 from bedside.plans import jobs
 from bedside.sources.exports import land, newest_versions, parse_lines
 from bedside.sources.history import read_history
@@ -68,7 +69,7 @@ def test_export_stream_equals_batch_upsert(spark, data_dir, scratch):
     got = patients.read()
     assert got.count() == expected.count()
     assert same_rows(got.select("line_id", "_id"), expected.select("line_id", "_id"))
-    assert flags.read().count() == expected.count()
+    assert same_rows(flags.read(), export_flags(expected))
     bad = quarantined(spark, f"{scratch}/work")
     assert bad.count() == parse_lines(lines).where("reason IS NOT NULL").count()
 
