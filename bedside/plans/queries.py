@@ -53,9 +53,13 @@ def _roster(spark: SparkSession, root: str) -> DataFrame:
     return read_roster(spark, table_path(root, "bed_roster"), fmt="parquet")
 
 
+# The stored history carries one hand-maintained column beyond the eleven it is built from.
+HISTORY_EXTRA = T.StructType([T.StructField("experimentNote", T.StringType())])
+
+
 def _history(spark: SparkSession, root: str) -> DataFrame:
     configure(spark)
-    return read_history(spark, table_path(root, "vitals_history"))
+    return read_history(spark, table_path(root, "vitals_history"), extra=HISTORY_EXTRA)
 
 
 def _snapshot(spark: SparkSession, root: str) -> DataFrame:
