@@ -46,8 +46,8 @@ def drop_contaminated(spark: SparkSession, documents: DataFrame, folder: str) ->
 
 
 def mix_sources(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Keep the documents that the mix takes words of, with ``taken`` words each, repeats counted."""
-    return mixture.mix(documents, queries.source_weights(documents)).where("taken > 0")
+    """Add how many words of each document the mix takes: ``taken``, repeats counted, 0 for those left out."""
+    return mixture.mix(documents, queries.source_weights(documents))
 
 
 STAGES = [
