@@ -11,6 +11,9 @@ from __future__ import annotations
 
 import itertools
 
+# Dates are texts that start with a full date. A time alone would be read as that time today.
+FULL_DATE = "^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
+
 _names = itertools.count()
 
 
@@ -122,7 +125,8 @@ def timestamp(v: str) -> str:
               f"try_variant_get({member(date, '$numberLong')}, '$', 'bigint'))")
     text = (f"coalesce(CASE WHEN {is_string(date)} THEN {string(date)} END, "
             f"CASE WHEN {is_string(v)} THEN {string(v)} END)")
-    return f"coalesce(timestamp_millis({millis}), try_to_timestamp({text}))"
+    dated = f"regexp_extract({text}, {literal(FULL_DATE + '.*')}, 0)"
+    return f"coalesce(timestamp_millis({millis}), try_to_timestamp(nullif({dated}, '')))"
 
 
 def latest_report_position(documents: str, label_test: str) -> str:

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from bedside.functions.variant_sql import FULL_DATE
+
 
 def is_null(v: Column) -> Column:
     """True for SQL null and for JSON null."""
@@ -92,4 +94,4 @@ def timestamp(v: Column) -> Column:
         F.when(is_string(date), F.try_variant_get(date, "$", "string")),
         F.when(is_string(v), F.try_variant_get(v, "$", "string")),
     )
-    return F.coalesce(F.timestamp_millis(millis), F.try_to_timestamp(text))
+    return F.coalesce(F.timestamp_millis(millis), F.try_to_timestamp(F.when(text.rlike(FULL_DATE), text)))

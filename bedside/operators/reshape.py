@@ -54,7 +54,7 @@ def _report_list(column: Column, dtype: T.ArrayType) -> Column:
                 fields.append(_sorted_attributes(d["attributes"], attrs_type.valueType).alias("attributes"))
             else:
                 fields.append(d[f.name].alias(f.name))
-        return F.struct(*fields)
+        return F.when(d.isNotNull(), F.struct(*fields))
 
     return F.transform(column, report)
 

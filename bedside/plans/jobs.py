@@ -7,6 +7,7 @@ table data never does.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -24,6 +25,9 @@ from bedside.sources.roster import check_roster
 from bedside.sources.store import Version, VersionedTable
 
 
+log = logging.getLogger(__name__)
+
+
 # ---------------------------------------------------------------- roster feature job
 
 @dataclass
@@ -135,8 +139,6 @@ class UpdateResult:
 
 
 _ADDED = "_added"
-# Closed segments a history version may reference before the next update rewrites them into one.
-MAX_CLOSED_SEGMENTS = 64
 
 
 def update_history(spark: SparkSession, snapshot: DataFrame, store: VersionedTable,
@@ -154,8 +156,6 @@ def update_history(spark: SparkSession, snapshot: DataFrame, store: VersionedTab
     change (open rows, newly discharged rows and new readings).
     """
     kept = store.closed_segments() if history is None else None
-    if kept is not None and len(kept) > MAX_CLOSED_SEGMENTS:
-        kept = None    # compact: rewrite everything into one closed and one open segment
     if history is None:
         history = read_history(spark, store)
     changing = history
@@ -181,6 +181,20 @@ def update_history(spark: SparkSession, snapshot: DataFrame, store: VersionedTab
     return result
 
 
+def compact_history(spark: SparkSession, store: VersionedTable) -> Version | None:
+    """Rewrite the stored history into one closed and one open segment, as a new version.
+
+    Every update adds a closed segment. Run this job now and then to keep their
+    number low; the rows stay as they are. Does nothing for an empty store.
+    """
+    current = store.current()
+    if current is None:
+        return None
+    history = typed_history(store.read())
+    version, _, _ = store.publish_segmented(history, "isDischarged", [], current.snapshot_id)
+    return version
+
+
 def live_vitals_job(spark: SparkSession, patients: DataFrame, store: VersionedTable,
                     history: DataFrame | None = None, snapshot_id: int | None = None) -> UpdateResult | None:
     """One scheduled run: admitted patients, their verified readings, merge and publish.
@@ -207,7 +221,7 @@ class CaptureRun:
 
 
 def apply_captures(spark: SparkSession, census: DataFrame, manifest: DataFrame, store: VersionedTable,
-                   history: DataFrame | None = None) -> list[CaptureRun]:
+                   history: DataFrame | None = None, expected: dict[int, int] | None = None) -> list[CaptureRun]:
     """Apply every complete capture not yet applied, in increasing snapshot_id.
 
     Each capture is one live run over that capture's admitted rows and sees
@@ -215,12 +229,21 @@ def apply_captures(spark: SparkSession, census: DataFrame, manifest: DataFrame,
     named by its snapshot_id, which also cuts the lineage between runs.
     Captures at or below the store's last applied id are skipped, so a replay
     after a restart applies nothing twice. ``history`` seeds an empty store.
+
+    With ``expected`` (the rows of each capture at the source), captures wait for
+    their rows: at the first one that isn't whole in ``census`` yet, the run stops,
+    and a later run goes on from there.
     """
     runs = []
     for snapshot_id in applicable_captures(manifest):
         last = store.last_snapshot_id()
         if last is not None and snapshot_id <= last:
             continue
+        if expected is not None:
+            arrived = census.where(F.col("snapshot_id") == snapshot_id).count()
+            if not arrived or arrived != expected.get(snapshot_id, 0):
+                log.warning("capture %s waits: %s of %s rows have arrived", snapshot_id, arrived, expected.get(snapshot_id, 0))
+                break
         admitted = cohort.filter_admitted(census.where(F.col("snapshot_id") == snapshot_id))
         census_rows = admitted.count()
         if census_rows == 0:

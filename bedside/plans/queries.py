@@ -81,9 +81,15 @@ def _export_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _table_stream(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
-    """A named table read as a file stream: new files in its folder become new micro-batches."""
-    return (spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
-            .option("recursiveFileLookup", "true").parquet(root))
+    """A named table read as a file stream: new files in its folder become new micro-batches.
+
+    A table that is a single file is streamed from the folder that holds it.
+    """
+    stream = spark.readStream.schema(schema)
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return stream.parquet(table_path(root, name))
+    return stream.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
 
 def _one_row(spark: SparkSession, values: dict) -> DataFrame:
@@ -434,7 +440,8 @@ def stream_census_vitals(spark, root):
     folder = work_dir(spark, "census-stream")
     store = VersionedTable(spark, f"{folder}/history")
     history = _history(spark, root)
-    query = start_census_stream(spark, stream, lambda: _manifest(spark, root), store, folder, history)
+    query = start_census_stream(spark, stream, lambda: _manifest(spark, root), store, folder, history,
+                                read_census=lambda: _census(spark, root))
     query.awaitTermination()
     return jobs.current_history(spark, store, history)
 

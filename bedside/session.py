@@ -45,11 +45,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     It is read from the session (``spark.checkpoint.dir`` or the context's
     checkpoint directory). Only when neither is set, as in a local test session,
     a fresh local folder is created and registered as the checkpoint directory.
+    On a cluster each machine would have its own, so there a missing setting is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if spark.sparkContext.master.partition("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="bedside-checkpoints-")
         spark.sparkContext.setCheckpointDir(root)
         root = spark.sparkContext.getCheckpointDir() or root

@@ -11,8 +11,11 @@ adds nothing.
 Watermarks are deliberately not used: a reading is accepted however late it
 arrives, because new readings are compared against the whole history.
 
-The manifest is written only after its capture is complete, and is small
-(one row per capture), so it is read as a static table at each batch.
+The manifest is small (one row per capture), so it is read as a static table at
+each batch. It may list a capture whose files reach the stream later or in
+several micro-batches. So each capture waits until as many of its rows have
+landed as the source holds, and later captures wait behind it: the result
+doesn't depend on how files are grouped or in which order they arrive.
 """
 
 from __future__ import annotations
@@ -36,19 +39,25 @@ def stream_census_vitals(
     history: DataFrame | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
+    read_census: Callable[[], DataFrame] | None = None,
 ) -> StreamingQuery:
     """Start the stream; ``history`` seeds the store before its first publish.
 
     ``work_dir`` holds the stream checkpoint and the landed batches; it must
     be on shared storage. With ``available_now`` the stream processes what is
-    there and stops; otherwise it runs every ``processing_time``.
+    there and stops; otherwise it runs every ``processing_time``. ``read_census``
+    reads the source as a static table, to count the rows that captures wait for;
+    without it, a capture is applied with the rows that have landed when it is listed.
     """
-    landing = BatchLanding(spark, f"{work_dir}/landed")
+    landing = BatchLanding(spark, f"{work_dir}/landed", partition_by="snapshot_id")
     schema = census_stream.schema
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         landing.write(batch, batch_id)
-        apply_captures(spark, landing.read(schema), read_manifest(), store, history)
+        expected = None
+        if read_census is not None:
+            expected = {row.snapshot_id: row["count"] for row in read_census().groupBy("snapshot_id").count().collect()}
+        apply_captures(spark, landing.read(schema), read_manifest(), store, history, expected)
 
     writer = (census_stream.writeStream.foreachBatch(apply_batch)
               .option("checkpointLocation", f"{work_dir}/checkpoint"))

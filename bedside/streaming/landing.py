@@ -20,8 +20,11 @@ _NAME = re.compile(r"^batch=(\d+)-([0-9a-f]+)$")
 
 
 class BatchLanding:
-    def __init__(self, spark: SparkSession, root: str):
+    """Batches below ``root``; with ``partition_by``, readers that filter on that column skip the rest."""
+
+    def __init__(self, spark: SparkSession, root: str, partition_by: str | None = None):
         self.spark = spark
+        self.partition_by = partition_by
         self.root = root.rstrip("/")
 
     def _fs(self):
@@ -47,7 +50,7 @@ class BatchLanding:
         if batch_id in self.committed():
             return False
         path = f"{self.root}/batch={batch_id:012d}-{uuid.uuid4().hex[:12]}"
-        batch.write.mode("errorifexists").parquet(path)
+        batch.write.mode("errorifexists").partitionBy(*filter(None, [self.partition_by])).parquet(path)
         jvm, _, fs = self._fs()
         fs.create(jvm.org.apache.hadoop.fs.Path(path + "/" + MARKER), False).close()
         return True
@@ -57,4 +60,9 @@ class BatchLanding:
         paths = list(self.committed().values())
         if not paths:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        reader = self.spark.read.schema(schema)
+        if self.partition_by is None:
+            return reader.parquet(*paths)
+        # Below one base path, the batch folders are a partition column of their own.
+        landed = reader.option("basePath", self.root).parquet(*paths)
+        return landed.select(*[field.name for field in schema.fields])
