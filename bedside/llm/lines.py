@@ -27,8 +27,14 @@ def _chunks(documents: DataFrame, window: int, mean_lines: int) -> DataFrame:
         # The line before the first one counts as zero.
         before = F.concat(F.array(F.lit(0).cast("long")), F.slice("_hashes", 1, F.size("_hashes") - 1))
         hashed = hashed.withColumn("_hashes", F.zip_with("_hashes", before, lambda own, last: F.xxhash64(own, last)))
-    ends = F.transform("_hashes", lambda h, k: F.when((F.pmod(h, F.lit(mean_lines)) == 0) | (k == F.size("_hashes") - 1), k + 1))
-    cut = hashed.withColumn("_ends", F.array_compact(ends))
+    # A line right after a chosen one is passed over, as are the first line and the last but one: no chunk
+    # of a longer text is a single line, which would stay behind when all others of a copy are removed.
+    before = F.concat(F.array(F.lit(0).cast("long")), F.slice("_hashes", 1, F.size("_hashes") - 1))
+    chosen = lambda h: F.pmod(h, F.lit(mean_lines)) == 0
+    cut = hashed.withColumn("_marks", F.zip_with("_hashes", before, lambda own, last: chosen(own) & ~chosen(last)))
+    last = F.size("_marks") - 1
+    ends = F.transform("_marks", lambda mark, k: F.when((mark & (k != last - 1)) | (k == last), k + 1))
+    cut = cut.withColumn("_ends", F.array_compact(ends))
     starts = F.concat(F.array(F.lit(0)), F.slice("_ends", 1, F.size("_ends") - 1))
     ranges = cut.withColumn("_ranges", F.zip_with(starts, "_ends", lambda start, end: F.struct((start + 1).alias("first"), (end - start).alias("n_lines"))))
 
@@ -37,7 +43,7 @@ def _chunks(documents: DataFrame, window: int, mean_lines: int) -> DataFrame:
         return F.struct(r["first"].alias("first"), r["n_lines"].alias("n_lines"), text.alias("text"))
 
     # Naming _lines twice keeps the optimizer from splitting the text again for every chunk.
-    return ranges.withColumn("_chunks", F.when(F.size("_lines") > 0, F.transform("_ranges", chunk))).drop("_hashes", "_ends", "_ranges", "_lines")
+    return ranges.withColumn("_chunks", F.when(F.size("_lines") > 0, F.transform("_ranges", chunk))).drop("_hashes", "_marks", "_ends", "_ranges", "_lines")
 
 
 def remove_repeated_chunks(documents: DataFrame, window: int = WINDOW, mean_lines: int = MEAN_LINES) -> DataFrame:

@@ -141,7 +141,7 @@ _SURROGATES = {"email": _email, "ipv4": _ipv4, "card": _card, "phone": _phone, "
 
 
 def _name_parts(text: str) -> set[str]:
-    """The capitalised words that follow a title."""
+    """The capitalised words that follow a title, also in capitals throughout."""
     parts: set[str] = set()
     for match in _TITLE.finditer(text):
         if match.start() and text[match.start() - 1].isalnum():
@@ -149,7 +149,7 @@ def _name_parts(text: str) -> set[str]:
         for word in re.split(r"[ -]", match["name"]):
             if not word[0].isupper():
                 break
-            parts.add(word)
+            parts |= {word, word.upper()}
     return parts
 
 
