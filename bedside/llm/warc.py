@@ -8,6 +8,7 @@ tree picks the next capture of ``k`` runs with about log2(k) comparisons.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import re
 from collections.abc import Iterator
@@ -55,7 +56,8 @@ def write_archives(
     Of the pages with equal payloads of ``min_revisit_bytes`` or more, the one with the largest
     ``page_id`` becomes a response record; the others are revisits that refer to it and leave the
     payload out. Null html is an empty payload; a null url is left out of the record. Rows that
-    repeat a ``page_id`` are records of their own. Page ids must not be null.
+    repeat a ``page_id`` are records of their own. Page ids must not be null. Each archive is one
+    gzip stream.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
     size = F.octet_length(payload)
@@ -67,7 +69,7 @@ def write_archives(
 
     # Pages are dealt out evenly by id, so that archives are of equal size and copies don't gather in one.
     archives = -(-int(total) // archive_bytes) or 1
-    records = pages.repartition(archives, "page_id").join(revisits, "page_id", "left")
+    records = pages.repartition(archives, "page_id").join(revisits.repartition(archives, "page_id"), "page_id", "left")
     revisit = F.col("refers_to").isNotNull()
     stamp = captured_at.astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), size.cast("string"), F.lit(RECORD_END))
@@ -86,11 +88,13 @@ def write_archives(
         F.concat(F.lit("Content-Length: "), (F.octet_length(http) + F.octet_length(html)).cast("string")),
     ]
     record = F.concat(F.concat_ws("\r\n", F.lit("WARC/1.1"), *lines), F.lit(RECORD_END), http, html)
-    records.select(record.alias("value")).write.option("lineSep", RECORD_END).text(path)
+    records.select(record.alias("value")).write.option("lineSep", RECORD_END).text(path, compression="gzip")
 
 
 def parse_archive(content: bytes) -> Iterator[tuple[int, dict[bytes, bytes], bytes, bytes]]:
-    """Offset, header fields, HTTP header and payload of each record."""
+    """Offset (in the unpacked archive), header fields, HTTP header and payload of each record."""
+    if content.startswith(b"\x1f\x8b"):
+        content = gzip.decompress(content)
     at = 0
     while at < len(content):
         end = content.index(b"\r\n\r\n", at)
