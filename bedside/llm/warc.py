@@ -68,7 +68,8 @@ def write_archives(
     revisits = large.join(newest, "content").where("page_id != refers_to").select("page_id", "refers_to").distinct()
 
     # Pages are dealt out evenly by id, so that archives are of equal size and copies don't gather in one.
-    archives = -(-int(total) // archive_bytes) or 1
+    # With fewer archives than the session's partitions, Spark would shuffle the pages twice.
+    archives = max(-(-int(total) // archive_bytes), int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     records = pages.repartition(archives, "page_id").join(revisits.repartition(archives, "page_id"), "page_id", "left")
     revisit = F.col("refers_to").isNotNull()
     stamp = captured_at.astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
