@@ -75,7 +75,7 @@ def write_archives(
     stamp = captured_at.astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), size.cast("string"), F.lit(RECORD_END))
     html = F.when(revisit, "").otherwise(F.coalesce("html", F.lit("")))
-    identity = lambda page: F.concat(F.lit(f"<{_ID}"), page.cast("string"), F.lit(">"))
+    identity = lambda page: F.concat(F.lit(f"<{_ID}"), page.cast("string"), F.lit(">"))
     safe_url = F.replace(F.replace("url", F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
     lines = [
         F.concat(F.lit("WARC-Type: "), F.when(revisit, "revisit").otherwise("response")),
