@@ -99,3 +99,16 @@ def approx_encounters_per_unit(history: DataFrame, rsd: float = APPROX_RSD) -> D
     return history.groupBy("hospitalName", "unitName").agg(
         F.approx_count_distinct(_encounter_value(), rsd).alias("encounters"),
         F.count(F.lit(1)).alias("rows"))
+
+
+def hourly_vitals(history: DataFrame) -> DataFrame:
+    """Mean, least and greatest heart and respiratory rate per encounter and UTC hour.
+
+    Readings equal in all values count once; hours without a reading have no row.
+    """
+    numbers = vitals_as_numbers(history.where(_keyed() & F.col("vitalTimestamp").isNotNull()))
+    readings = numbers.where(F.col("hr").isNotNull() | F.col("rr").isNotNull()).distinct()
+    rates = [aggregate(name).alias(f"{name}_{label}") for name in ("hr", "rr")
+             for label, aggregate in (("mean", F.avg), ("min", F.min), ("max", F.max))]
+    hour = F.date_trunc("hour", "vitalTimestamp").alias("hour")
+    return readings.groupBy(*ENCOUNTER, hour).agg(F.count(F.lit(1)).alias("readings"), *rates)

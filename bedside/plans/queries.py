@@ -19,7 +19,7 @@ from bedside.functions.documents import order_texts as order_text_list
 from bedside.functions.fields import Fields
 from bedside.operators import census as census_ops
 from bedside.operators import cohort, features, history_stats, vitals
-from bedside.operators.exports import export_flags
+from bedside.operators.exports import export_flags, export_vitals
 from bedside.operators.replay import run_counts as replay_counts
 from bedside.operators.reshape import NOTE_COLUMNS, build_base, flatten_structs
 from bedside.operators.serialize import serialize_columns
@@ -462,6 +462,16 @@ def upsert_patient_exports(spark, root):
     return store.read()
 
 
+def export_vitals_snapshot(spark, root):
+    """Verified readings of the export-fed patients who are admitted now."""
+    landed = land_patient_exports(spark, root)
+    return export_vitals(cohort.filter_admitted(upsert(None, landed)))
+
+
+def hourly_vitals(spark, root):
+    return history_stats.hourly_vitals(_history(spark, root))
+
+
 def export_features(spark, root):
     store = VersionedTable(spark, work_dir(spark, "landed-patients"))
     store.publish(upsert(None, land(parse_lines(_export_lines(spark, root)))))
