@@ -1,8 +1,8 @@
 """Remove passages of several lines that repeat across documents.
 
-A document's lines are cut into chunks where a hash over the last few lines says so. The
-boundaries depend on nearby lines alone, so a passage that moves from one document to another
-falls into the same chunks there. A chunk of two or more lines stays where it occurs first
+A hash rolls over the lines of a document, and the text is cut before and after each window of
+lines whose hash is lower than those next to it. The boundaries depend on nearby lines alone, so
+a passage that moves from one document to another falls into the same chunks there. A chunk of two or more lines stays where it occurs first
 and is removed everywhere else. Chunks are matched by hash first; those whose hash repeats are
 then grouped by their whole text.
 """
@@ -13,28 +13,33 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from bedside.llm.tables import without
 
-#: Lines whose hashes decide whether a chunk ends after the last of them.
+#: Lines in the windows whose hashes decide where chunks start and end.
 WINDOW = 2
-#: Lines in a chunk on average.
-MEAN_LINES = 4
 
 
-def _chunks(documents: DataFrame, window: int, mean_lines: int) -> DataFrame:
+def _after(values: str) -> Column:
+    """The array without its first element, to line up each element with the next one."""
+    return F.slice(values, 2, F.size(values))
+
+
+def _chunks(documents: DataFrame, window: int) -> DataFrame:
     """One row per document with ``_chunks``: first line (from 1), number of lines and text of each chunk."""
     lines = documents.withColumn("_lines", F.split(F.coalesce("text", F.lit("")), "\n"))
     hashed = lines.withColumn("_hashes", F.transform("_lines", lambda line: F.xxhash64(line)))
     for _ in range(window - 1):
-        # The line before the first one counts as zero.
-        before = F.concat(F.array(F.lit(0).cast("long")), F.slice("_hashes", 1, F.size("_hashes") - 1))
-        hashed = hashed.withColumn("_hashes", F.zip_with("_hashes", before, lambda own, last: F.xxhash64(own, last)))
-    # A line right after a chosen one is passed over, as are the first line and the last but one: no chunk
-    # of a longer text is a single line, which would stay behind when all others of a copy are removed.
-    before = F.concat(F.array(F.lit(0).cast("long")), F.slice("_hashes", 1, F.size("_hashes") - 1))
-    chosen = lambda h: F.pmod(h, F.lit(mean_lines)) == 0
-    cut = hashed.withColumn("_marks", F.zip_with("_hashes", before, lambda own, last: chosen(own) & ~chosen(last)))
-    last = F.size("_marks") - 1
-    ends = F.transform("_marks", lambda mark, k: F.when((mark & (k != last - 1)) | (k == last), k + 1))
-    cut = cut.withColumn("_ends", F.array_compact(ends))
+        own = F.slice("_hashes", 1, F.greatest(F.size("_hashes") - 1, F.lit(0)))
+        hashed = hashed.withColumn("_hashes", F.zip_with(own, _after("_hashes"), lambda own, following: F.xxhash64(own, following)))
+    # A window is lowest where hashes fall up to it and don't fall after it.
+    before = F.concat(F.array(F.lit(2**63 - 1)), "_hashes")
+    falling = hashed.withColumn("_falls", F.zip_with("_hashes", before, lambda own, last: F.coalesce(own < last, F.lit(False))))
+    lowest = F.zip_with("_falls", _after("_falls"), lambda falls, following: falls & ~following)
+    ends = F.flatten(F.array_compact(F.transform(lowest, lambda low, k: F.when(low, F.array(k, k + window)))))
+    # No chunk of a longer text is a single line, which would stay behind when all others of a copy are removed.
+    count = F.size("_lines")
+    ends = F.concat(F.filter(ends, lambda end: (end > 1) & (end < count - 1)), F.array(count))
+    cut = falling.withColumn("_all_ends", F.sort_array(F.array_distinct(ends)))
+    apart = F.zip_with("_all_ends", _after("_all_ends"), lambda end, following: F.when(following.isNull() | (following > end + 1), end))
+    cut = cut.withColumn("_ends", F.array_compact(apart))
     starts = F.concat(F.array(F.lit(0)), F.slice("_ends", 1, F.size("_ends") - 1))
     ranges = cut.withColumn("_ranges", F.zip_with(starts, "_ends", lambda start, end: F.struct((start + 1).alias("first"), (end - start).alias("n_lines"))))
 
@@ -43,10 +48,10 @@ def _chunks(documents: DataFrame, window: int, mean_lines: int) -> DataFrame:
         return F.struct(r["first"].alias("first"), r["n_lines"].alias("n_lines"), text.alias("text"))
 
     # Naming _lines twice keeps the optimizer from splitting the text again for every chunk.
-    return ranges.withColumn("_chunks", F.when(F.size("_lines") > 0, F.transform("_ranges", chunk))).drop("_hashes", "_marks", "_ends", "_ranges", "_lines")
+    return ranges.withColumn("_chunks", F.when(F.size("_lines") > 0, F.transform("_ranges", chunk))).drop("_hashes", "_falls", "_all_ends", "_ends", "_ranges", "_lines")
 
 
-def remove_repeated_chunks(documents: DataFrame, window: int = WINDOW, mean_lines: int = MEAN_LINES) -> DataFrame:
+def remove_repeated_chunks(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     """Take repeated chunks of lines out of ``text`` and add ``n_lines`` and ``n_removed_lines``.
 
     The first occurrence, by ``doc_id`` (null first) and line, stays. A document that loses all its
@@ -55,7 +60,7 @@ def remove_repeated_chunks(documents: DataFrame, window: int = WINDOW, mean_line
     they keep or lose the same chunks.
     """
     keyed = documents.withColumn("_key", F.xxhash64("text"))
-    chunked = _chunks(keyed.select("doc_id", "_key", "text").where("text is not null"), window, mean_lines)
+    chunked = _chunks(keyed.select("doc_id", "_key", "text").where("text is not null"), window)
     # An outer explode: the plain one has the optimizer work out all chunks a second time, to look for empty arrays.
     chunks = chunked.select("doc_id", "_key", F.explode_outer("_chunks").alias("chunk")).where("chunk.n_lines > 1")
     chunks = chunks.select("doc_id", "_key", "chunk.first", "chunk.text", F.xxhash64("chunk.text").alias("hash"))
@@ -70,7 +75,7 @@ def remove_repeated_chunks(documents: DataFrame, window: int = WINDOW, mean_line
 
     removed = removed.withColumnsRenamed({"doc_id": "_id", "_key": "_id_key"})
     marked = keyed.join(removed, F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("_key").eqNullSafe(F.col("_id_key")), "left")
-    final = _chunks(marked, window, mean_lines)
+    final = _chunks(marked, window)
     kept_chunks = F.filter("_chunks", lambda chunk: ~_is_removed(chunk))
     text = F.when(F.col("_removed").isNull(), F.col("text")).otherwise(F.array_join(F.transform(kept_chunks, lambda chunk: chunk["text"]), "\n"))
     kept = without(documents, ["n_lines", "n_removed_lines"])

@@ -91,6 +91,17 @@ def test_repeated_lines(documents, rows):
     assert all(found[k].n_removed_lines >= 15 for k in (14, 24, 34, 44, 54))
 
 
+@pytest.mark.parametrize(("lines", "least"), [(6, 27), (20, 40)])
+def test_passages_are_cut_alike_wherever_they_stand(spark, lines, least):
+    """Two of three passages of six lines have a chunk of their own, and all longer ones. The lines around them stay."""
+    passages = ["\n".join(f"shared {k} {j}" for j in range(lines)) for k in range(40)]
+    rows = [(100 * copy + k, f"before {copy} {k}\nand more {copy}\n{passage}\nafter {copy} {k}\nthe end {copy}") for copy in (0, 1) for k, passage in enumerate(passages)]
+    found = {r.doc_id: r for r in remove_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(found[k].text == text for k, text in rows if k < 100)
+    assert sum(found[100 + k].n_removed_lines > 1 for k in range(40)) >= least
+    assert all(f"before 1 {k}\nand more 1" in found[100 + k].text and f"after 1 {k}\nthe end 1" in found[100 + k].text for k in range(40))
+
+
 def test_rows_that_repeat_keep_their_lines(spark):
     text = "\n".join(f"line {k}" for k in range(40))
     twice = spark.createDataFrame([(1, text), (1, text), (2, text)], "doc_id long, text string")
