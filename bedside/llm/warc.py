@@ -13,6 +13,7 @@ import hashlib
 import re
 from collections.abc import Iterator
 from datetime import datetime, timezone
+from math import inf
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
@@ -56,26 +57,31 @@ def write_archives(
     Of the pages with equal payloads of ``min_revisit_bytes`` or more, the one with the largest
     ``page_id`` becomes a response record; the others are revisits that refer to it and leave the
     payload out. Null html is an empty payload; a null url is left out of the record. Rows that
-    repeat a ``page_id`` are records of their own. Page ids must not be null. Each archive is one
-    gzip stream.
+    repeat a ``page_id`` are records of their own. A page without an id is a response that no other
+    page refers to. Each archive is one gzip stream.
     """
+    pages = pages.select("page_id", "url", "html")
     payload = F.coalesce("html", F.lit("")).cast("binary")
     size = F.octet_length(payload)
-    hashed = pages.select("page_id", size.alias("size"), F.sha2(payload, 256).alias("content"))
+    content = F.xxhash64(payload)
+    hashed = pages.select("page_id", size.alias("size"), F.sha2(payload, 256).alias("content"), content.alias("payload_hash"))
     total = hashed.agg(F.sum("size")).first()[0] or 0
-    large = hashed.where(F.col("size") >= min_revisit_bytes).select("page_id", "content")
+    large = hashed.where(F.col("size") >= min_revisit_bytes).select("page_id", "content", "payload_hash")
     newest = large.groupBy("content").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("pages")).where("pages > 1").drop("pages")
-    revisits = large.join(newest, "content").where("page_id != refers_to").select("page_id", "refers_to").distinct()
+    revisits = large.join(newest, "content").where("page_id != refers_to").select("page_id", F.struct("payload_hash", "refers_to").alias("seen"))
+    # One row for each id, so that rows that repeat it with other payloads aren't multiplied.
+    revisits = revisits.groupBy("page_id").agg(F.map_from_entries(F.collect_set("seen")).alias("seen"))
 
     # Pages are dealt out evenly by id, so that archives are of equal size and copies don't gather in one.
     # With fewer archives than the session's partitions, Spark would shuffle the pages twice.
     archives = max(-(-int(total) // archive_bytes), int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     records = pages.repartition(archives, "page_id").join(revisits.repartition(archives, "page_id"), "page_id", "left")
+    records = records.withColumn("refers_to", F.try_element_at("seen", content))
     revisit = F.col("refers_to").isNotNull()
     stamp = captured_at.astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), size.cast("string"), F.lit(RECORD_END))
     html = F.when(revisit, "").otherwise(F.coalesce("html", F.lit("")))
-    identity = lambda page: F.concat(F.lit(f"<{_ID}"), page.cast("string"), F.lit(">"))
+    identity = lambda page: F.concat(F.lit(f"<{_ID}"), F.coalesce(page.cast("string"), F.lit("none")), F.lit(">"))
     safe_url = F.replace(F.replace("url", F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
     lines = [
         F.concat(F.lit("WARC-Type: "), F.when(revisit, "revisit").otherwise("response")),
@@ -143,8 +149,8 @@ def _capture(archive: str, offset: int, fields: dict, http: bytes, payload: byte
         if base64.b32encode(hashlib.sha1(payload).digest()).decode() != stated:
             raise ValueError(f"{archive}: the payload at {offset} doesn't match its digest")
     url = fields.get(b"WARC-Target-URI")
-    page = int(_ID_LINE.fullmatch(fields[b"WARC-Record-ID"])[1])
-    return page, url and url.decode(), fields[b"WARC-Date"].decode(), fields[b"WARC-Type"].decode(), size, stated, refers_to
+    page = _ID_LINE.fullmatch(fields[b"WARC-Record-ID"])
+    return page and int(page[1]), url and url.decode(), fields[b"WARC-Date"].decode(), fields[b"WARC-Type"].decode(), size, stated, refers_to
 
 
 class LoserTree:
@@ -204,7 +210,8 @@ def merge_index(captures: DataFrame, range_captures: int = RANGE_CAPTURES) -> Da
         if not batches:
             return
         table = pa.Table.from_batches(batches)
-        keys = list(zip(*(table.column(k).to_pylist() for k in key_at), range(len(table)), strict=True))
+        # A missing page id comes first, as Spark sorts it.
+        keys = list(zip(*([-inf if v is None else v for v in table.column(k).to_pylist()] for k in key_at), range(len(table)), strict=True))
         archives = table.column(run_at).to_pylist()
         starts = [0, *(k for k in range(1, len(keys)) if archives[k] != archives[k - 1]), len(keys)]
         tree = LoserTree([iter(keys[a:b]) for a, b in zip(starts, starts[1:])])
