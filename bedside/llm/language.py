@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import DataFrame, functions as F
@@ -120,7 +121,7 @@ class Parser(dict):
 
     def identify(self, text: str) -> tuple[str, float]:
         words = _LETTERS.findall(text.lower())
-        if not self.languages or not any(map(str.isalpha, words)):
+        if not self.languages or not any(map(str.isalpha, chain.from_iterable(words))):
             return UNDETERMINED, 0.0
         if len(self) > REMEMBERED:
             self.clear()

@@ -49,19 +49,6 @@ def share_targets(sources: DataFrame, max_repeats: int = MAX_REPEATS) -> DataFra
     return sources.withColumn("target", F.least(cap.cast("double"), F.col("weight") * F.lit(float(level))))
 
 
-def _numbered(df: DataFrame, group: list[str], piece: str, order: list, size: Column, name: str) -> DataFrame:
-    """Add the sum of ``size`` over the rows before each row of its group, by ``piece`` and ``order``.
-
-    Pieces are summed first, so that no group has to pass through one task.
-    """
-    totals = df.groupBy(*group, piece).agg(F.sum(size).alias("_total"))
-    before = Window.partitionBy(*group).orderBy(piece).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*group, piece, F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_offset"))
-    inside = Window.partitionBy(*group, piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    local = df.withColumn("_local", F.coalesce(F.sum(size).over(inside), F.lit(0)))
-    return local.join(offsets, [*group, piece]).withColumn(name, F.col("_offset") + F.col("_local")).drop("_offset", "_local")
-
-
 def schedule(sources: DataFrame, block_words: int = BLOCK_WORDS, max_repeats: int = MAX_REPEATS) -> DataFrame:
     """The slots of the mix: ``slot``, ``source_no`` and ``block``, the number of the block taken.
 

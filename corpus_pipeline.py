@@ -33,10 +33,16 @@ def remove_repeated_lines(spark: SparkSession, documents: DataFrame, folder: str
 
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Of rows that repeat an id and its text one stays. Documents without an id can't be chosen by it and all stay.
+    """
     groups = simhash.near_duplicates(documents.select("doc_id", "text"), keep=["doc_id"])
-    first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return documents.join(first, "doc_id", "left_semi").select(*documents.columns)
+    first = groups.where("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("times"))
+    first = stored(first, "corpus-first-copies")
+    once = documents.join(first.where("times = 1"), "doc_id", "left_semi")
+    repeated = documents.join(first.where("times > 1"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return once.unionByName(repeated).unionByName(documents.where("doc_id is null")).select(*documents.columns)
 
 
 def drop_contaminated(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:

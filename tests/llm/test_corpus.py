@@ -35,6 +35,15 @@ def test_small_payloads_are_never_revisits(spark, scratch):
     assert found == {1: "response", 2: "response", 3: "revisit", 4: "response"}
 
 
+def test_pages_without_or_with_a_repeated_id(spark, scratch):
+    rows = [(None, "u", "a"), (None, "u", "a"), (5, "u", "a"), (5, "u", "b"), (8, "u", "b"), (9, "u", "a"), (9, "u", "a")]
+    pages = spark.createDataFrame([(*row, "extra") for row in rows], "page_id long, url string, html string, refers_to string")
+    warc.write_archives(pages, f"{scratch}/warc", DAY)
+    found = [(r.page_id, r.record_type, r.refers_to) for r in warc.merge_index(warc.read_captures(spark, f"{scratch}/warc")).collect()]
+    assert found[:2] == [(None, "response", None)] * 2
+    assert sorted(found[2:]) == [(5, "revisit", 8), (5, "revisit", 9), (8, "response", None), (9, "response", None), (9, "response", None)]
+
+
 def test_loser_tree_merges():
     draw = random.Random(1)
     for count in range(9):
@@ -87,5 +96,13 @@ def test_pipeline_keeps_one_of_each_group_and_drops_contaminated(spark, document
     assert [name for name, _ in corpus_pipeline.STAGES] == ["language", "lines", "near_duplicates", "benchmark", "mixture"]
 
 
+def test_near_duplicates_of_rows_that_repeat_or_lack_an_id(spark):
+    text = "a made up text that is long enough to be told from others"
+    rows = [(1, text), (1, text), (1, "quite another one"), (2, text), (None, text), (None, None)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, documents, "").collect()]
+    assert sorted(kept, key=str) == sorted([rows[0], rows[2], rows[4], rows[5]], key=str)
+
+
 def test_mixture_of_nothing(nothing):
     assert mixture.mix(nothing, queries.source_weights(nothing)).collect() == []
