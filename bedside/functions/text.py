@@ -81,19 +81,17 @@ def contains_any(texts: Column, keywords: Sequence[str]) -> Column:
     if not kws:
         return F.lit(False)
 
-    def hit(text: Column) -> Column:
-        lowered = F.lower(text)
+    def hit(lowered: Column) -> Column:
         test = lowered.contains(kws[0])
         for k in kws[1:]:
             test = test | lowered.contains(k)
         return test
 
-    return F.coalesce(F.exists(texts, hit), F.lit(False))
+    return F.coalesce(F.exists(F.transform(texts, F.lower), hit), F.lit(False))
 
 
-def matching_keywords(texts: Column, keywords: Sequence[str]) -> Column:
-    """The keywords, spelled as given, that match some element; in rule order."""
-    lowered = F.transform(texts, F.lower)
+def matching_keywords(lowered: Column, keywords: Sequence[str]) -> Column:
+    """The keywords, spelled as given, that occur in some lower-cased text; in rule order."""
 
     def contains(keyword: str):
         return lambda t: t.contains(keyword.lower())

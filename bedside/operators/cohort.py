@@ -74,6 +74,17 @@ def bed_picks(patients: DataFrame, roster: DataFrame) -> DataFrame:
             .groupBy(*BED_COLUMNS).agg(F.min("_id").alias("_id")))
 
 
+def current_encounters(patients: DataFrame, roster: DataFrame) -> DataFrame:
+    """Distinct (cpmrn, encounter) of the patients now on the listed beds.
+
+    Where several admitted documents claim a bed, the one with the smallest ``_id`` counts.
+    """
+    admitted = filter_admitted(patients)
+    picks = bed_picks(admitted, roster).select("_id")
+    chosen = admitted.select("_id", F.col("CPMRN").alias("cpmrn"), F.col("encounters").alias("encounter"))
+    return chosen.join(picks, "_id", "left_semi").select("cpmrn", "encounter").dropna().distinct()
+
+
 def _bed_condition(roster: DataFrame, beds: DataFrame):
     return ((roster["hospital_name"] == beds["hospitalName"])
             & (roster["unit_name"] == beds["unitName"])

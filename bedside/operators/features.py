@@ -16,10 +16,11 @@ Callers who need other behaviour can pass their own rules.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from bedside.functions import documents as D
 from bedside.functions.fields import Fields
@@ -28,7 +29,7 @@ from bedside.functions.text import (
     concat_texts, contains_any, contains_keyword, matching_keywords, text_list,
 )
 from bedside.operators.reshape import NOTE_COLUMNS, build_base, is_flattened, select_padded
-from bedside.schemas import FEATURE_COLUMNS, FEATURE_DEFAULT_TYPES, FLAG_COLUMNS
+from bedside.schemas import FEATURE_DEFAULT_TYPES, FEATURE_PASSTHROUGH, FLAG_COLUMNS
 
 # Pseudo-field naming every order text the order rule searches.
 ORDER_TEXTS = "order_texts"
@@ -51,6 +52,16 @@ class LabRule:
     bounds: Mapping[str, tuple[float | None, float | None]]
 
 
+@dataclass(frozen=True)
+class KetosisRule:
+    """A flag that is true when a lab rule holds and the latest urine report records ketones."""
+    name: str
+    lab: LabRule
+
+
+Rule = KeywordRule | LabRule | KetosisRule
+
+
 # Keyword rules: flag name, keywords exactly as the source system spells them, searched fields.
 DIAGNOSIS_RULE = KeywordRule(
     "isRelevantDiagnose",
@@ -84,6 +95,8 @@ KEYWORD_RULES = (DIAGNOSIS_RULE, SYMPTOM_RULE, HISTORY_RULE, ORDER_RULE)
 ABG_RULE = LabRule("isAbgAbnormal", "ABG", {"pH": (7.35, None), "HCO3": (20.0, None)})
 RBS_RULE = LabRule("isRbsAbnormal", "RBS", {"rbs": (None, 300.0)})
 LAB_RULES = (ABG_RULE, RBS_RULE)
+KETOSIS_RULE = KetosisRule("isDiabeticKetosis", RBS_RULE)
+RULES = (*KEYWORD_RULES, *LAB_RULES, KETOSIS_RULE)
 
 # Urine ketones: the latest report whose lower-cased label is this, and the attribute it must record.
 KETONE_LABEL = "urine routine"
@@ -93,7 +106,10 @@ KETONE_ATTRIBUTE = "urine ketones"
 # ---------------------------------------------------------------- text
 
 def searched_texts(fields: Fields, names: Sequence[str]) -> Column:
-    """The concatenated text views of the searched fields; missing fields add nothing."""
+    """The concatenated text views of the searched fields; missing fields add nothing.
+
+    ``orders.active.medications.name`` names one field of every object in a list.
+    """
     note_keys = dict(NOTE_COLUMNS)
     parts = []
     for name in names:
@@ -101,11 +117,24 @@ def searched_texts(fields: Fields, names: Sequence[str]) -> Column:
             parts.append(D.order_texts(fields))
         elif name in note_keys and fields.get(name) is None:
             parts.append(D.note_values(fields.get("notes.finalNotes"), note_keys[name]))
+        elif "." in name and fields.get(name.rpartition(".")[0]) is not None:
+            parts.append(_member_texts(fields, name))
         else:
             parts.append(text_list(fields.get(name)))
     return concat_texts(parts)
 
 
+def _member_texts(fields: Fields, name: str) -> Column:
+    """The texts of a field inside an object, or inside each object of a list."""
+    owner, _, key = name.rpartition(".")
+    held = fields.get(owner)
+    if isinstance(held.dtype, T.ArrayType):
+        return D.plucked_texts(held, key)
+    member = text_list(fields.get(name))
+    # Exported documents hold either; the form that a document doesn't have adds nothing.
+    return F.concat(member, D.plucked_texts(held, key)) if isinstance(held.dtype, T.VariantType) else member
+
+
 def keyword_flag(df: DataFrame, keyword: str, column: str) -> Column:
     """True when one element of ``column`` contains ``keyword``, ignoring case. Never null."""
     return contains_keyword(searched_texts(Fields(df), [column]), keyword)
@@ -201,13 +230,21 @@ def with_ketones_flag(df: DataFrame, name: str = "flag") -> DataFrame:
 
 # ---------------------------------------------------------------- scoring
 
-def score(df: DataFrame) -> DataFrame:
-    """Add the seven never-null flags to every row (raw, flattened or export documents)."""
+def score(df: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
+    """Add one never-null flag per rule to every row (raw, flattened or export documents)."""
     fields = Fields(df)
-    keyword_flags = {rule.name: keyword_rule_flag(fields, rule) for rule in KEYWORD_RULES}
-    scored = with_ketones_flag(with_lab_flags(df.withColumns(keyword_flags), LAB_RULES), "_ketones_recorded")
-    scored = scored.withColumn("isDiabeticKetosis", F.col(RBS_RULE.name) & F.col("_ketones_recorded"))
-    return scored.drop("_ketones_recorded")
+    scored = df.withColumns({r.name: keyword_rule_flag(fields, r) for r in rules if isinstance(r, KeywordRule)})
+    labs = [r for r in rules if isinstance(r, LabRule)]
+    ketosis = [r for r in rules if isinstance(r, KetosisRule)]
+    # A ketosis rule's lab flag is computed under a name of its own when the caller didn't ask for it.
+    hidden = {r.name: f"_{r.name}_lab" for r in ketosis if r.lab not in labs}
+    labs += [replace(r.lab, name=hidden[r.name]) for r in ketosis if r.name in hidden]
+    scored = with_lab_flags(scored, labs) if labs else scored
+    if not ketosis:
+        return scored
+    scored = with_ketones_flag(scored, "_ketones_recorded")
+    scored = scored.withColumns({r.name: F.col(hidden.get(r.name, r.lab.name)) & F.col("_ketones_recorded") for r in ketosis})
+    return scored.drop("_ketones_recorded", *hidden.values())
 
 
 def scored_flags(df: DataFrame, keep: Sequence[str] = ("_id",)) -> DataFrame:
@@ -215,15 +252,18 @@ def scored_flags(df: DataFrame, keep: Sequence[str] = ("_id",)) -> DataFrame:
     return score(df).select(*keep, *FLAG_COLUMNS)
 
 
-def feature_table(df: DataFrame) -> DataFrame:
-    """The fixed 46-column feature table, from raw documents or a flattened base table.
+def feature_table(df: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
+    """The feature table, from raw documents or a flattened base table: 39 patient columns, then a flag per rule.
 
     Pass-through columns are copied unchanged; a listed column the input lacks
     is present and null. Scoring runs on the flat base so both inputs give the
     same result; empty input gives an empty table with these columns.
     """
     base = df if is_flattened(df) else build_base(df)
-    return select_padded(score(base), FEATURE_COLUMNS, FEATURE_DEFAULT_TYPES)
+    names = [rule.name for rule in rules]
+    if len({*names, *FEATURE_PASSTHROUGH}) < len(names) + len(FEATURE_PASSTHROUGH):
+        raise ValueError(f"rules need names of their own, unlike those of other columns: {names}")
+    return select_padded(score(base, rules), (*FEATURE_PASSTHROUGH, *names), FEATURE_DEFAULT_TYPES)
 
 
 # ---------------------------------------------------------------- explanations
@@ -231,15 +271,16 @@ def feature_table(df: DataFrame) -> DataFrame:
 def keyword_matches(df: DataFrame, rules: Sequence[KeywordRule] = KEYWORD_RULES) -> DataFrame:
     """One row per patient, rule and matching keyword (spelled as in the rule)."""
     fields = Fields(df)
+    # A column for each rule's texts, so that they are put together once and not for every keyword.
+    texts = df.select("_id", *[F.transform(searched_texts(fields, rule.fields), F.lower).alias(f"_texts_{k}")
+                               for k, rule in enumerate(rules)])
 
     def tagged(rule_name: str):
         return lambda k: F.struct(F.lit(rule_name).alias("rule"), k.alias("keyword"))
 
-    per_rule = [
-        F.transform(matching_keywords(searched_texts(fields, rule.fields), rule.keywords), tagged(rule.name))
-        for rule in rules
-    ]
-    return df.select("_id", F.inline(F.concat(*per_rule)))
+    per_rule = [F.transform(matching_keywords(F.col(f"_texts_{k}"), rule.keywords), tagged(rule.name))
+                for k, rule in enumerate(rules)]
+    return texts.select("_id", F.inline(F.concat(*per_rule)))
 
 
 def lab_breach_details(df: DataFrame, rules: Sequence[LabRule] = LAB_RULES) -> DataFrame:

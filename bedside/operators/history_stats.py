@@ -8,12 +8,12 @@ one row per task before the shuffle and is no hot spot.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bedside.functions.numbers import comparable_parts
 from bedside.operators.vitals import key_flag, latest_key, vitals_as_numbers
-from bedside.schemas import ENCOUNTER
+from bedside.schemas import ENCOUNTER, FLAG_COLUMNS
 
 def _keyed():
     return F.col("cpmrn").isNotNull() & F.col("encounter").isNotNull()
@@ -101,6 +101,32 @@ def approx_encounters_per_unit(history: DataFrame, rsd: float = APPROX_RSD) -> D
         F.count(F.lit(1)).alias("rows"))
 
 
+def study_arm_report(scored: DataFrame, patients: DataFrame, history: DataFrame) -> DataFrame:
+    """Per study arm: patients, patients with each distress flag, and mean rates of their stored readings.
+
+    ``scored`` holds roster rows with the flags of their patients. A patient counts once in each arm,
+    and so does a reading, however often it is stored. Readings are summed up per encounter before
+    they meet the arms.
+    """
+    members = scored.groupBy("study_arm", "_id").agg(*[F.max(c).alias(c) for c in FLAG_COLUMNS])
+    flags = members.groupBy("study_arm").agg(
+        F.count(F.lit(1)).alias("patients"), *[F.count_if(c).alias(c) for c in FLAG_COLUMNS])
+
+    keys = patients.select("_id", F.col("CPMRN").alias("cpmrn"), F.col("encounters").alias("encounter"))
+    stays = members.select("study_arm", "_id").join(keys, "_id").select("study_arm", *ENCOUNTER).dropna(subset=ENCOUNTER).distinct()
+    readings = vitals_as_numbers(history.join(stays.select(*ENCOUNTER), list(ENCOUNTER), "left_semi")).distinct()
+    sums = readings.groupBy(*ENCOUNTER).agg(
+        F.count(F.lit(1)).alias("n"), *[f(c).alias(f"{c}_{f.__name__}") for c in ("hr", "rr") for f in (F.sum, F.count)])
+
+    def mean(c: str) -> Column:
+        return F.try_divide(F.sum(f"{c}_sum"), F.sum(f"{c}_count")).alias(f"mean_{c}")
+
+    rates = stays.join(sums, list(ENCOUNTER)).groupBy(F.col("study_arm").alias("_arm")).agg(
+        F.sum("n").alias("readings"), mean("hr"), mean("rr"))
+    return flags.join(rates, F.col("study_arm").eqNullSafe(F.col("_arm")), "left").select(
+        *flags.columns, F.coalesce("readings", F.lit(0)).alias("readings"), "mean_hr", "mean_rr")
+
+
 def hourly_vitals(history: DataFrame) -> DataFrame:
     """Mean, least and greatest heart and respiratory rate per encounter and UTC hour.
 

@@ -89,6 +89,14 @@ def distinct_encounters(history: DataFrame) -> DataFrame:
     return history.where(_key_present()).select(*ENCOUNTER).distinct()
 
 
+def mark_chosen(history: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Set isChosenForExperiment on every reading of the distinct encounters ``chosen``; others keep theirs."""
+    marks = chosen.select(*ENCOUNTER, F.lit(True).alias("_chosen"))
+    flag = F.coalesce("_chosen", "isChosenForExperiment").alias("isChosenForExperiment")
+    return history.join(marks, list(ENCOUNTER), "left").select(
+        *[flag if c == "isChosenForExperiment" else F.col(c) for c in history.columns])
+
+
 def snapshot_encounters(snapshot: DataFrame) -> DataFrame:
     return distinct_encounters(snapshot)
 

@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from bedside.operators import cohort, vitals
 from bedside.operators.census import applicable_captures
+from bedside.operators.exports import export_vitals
 from bedside.operators.replay import Replay, replay_captures
 from bedside.operators.features import score
 from bedside.operators.reshape import build_base
-from bedside.schemas import FEATURE_COLUMNS, FEATURE_DEFAULT_TYPES, FLAG_COLUMNS, ROSTER_KEYS
-from bedside.sources.csv_export import write_csv
+from bedside.schemas import ENCOUNTER, FEATURE_COLUMNS, FEATURE_DEFAULT_TYPES, FLAG_COLUMNS, ROSTER_KEYS
+from bedside.sources.csv_export import write_csv, write_csv_table
 from bedside.sources.history import read_history, typed_history
 from bedside.sources.roster import check_roster
 from bedside.sources.store import Version, VersionedTable
@@ -196,16 +197,49 @@ def compact_history(spark: SparkSession, store: VersionedTable) -> Version | Non
 
 
 def live_vitals_job(spark: SparkSession, patients: DataFrame, store: VersionedTable,
-                    history: DataFrame | None = None, snapshot_id: int | None = None) -> UpdateResult | None:
+                    history: DataFrame | None = None, snapshot_id: int | None = None,
+                    exports: DataFrame | None = None) -> UpdateResult | None:
     """One scheduled run: admitted patients, their verified readings, merge and publish.
 
+    ``exports`` adds the newest landed documents of patients that come through the export
+    feed. Both groups are merged at once, so that neither discharges the other's encounters.
     Does nothing (returns None) when nobody is admitted. A census with no
     qualifying reading still runs, and marks every stored row discharged.
     """
     census = cohort.filter_admitted(patients)
-    if census.isEmpty():
+    exported = cohort.filter_admitted(exports) if exports is not None else None
+    if census.isEmpty() and (exported is None or exported.isEmpty()):
         return None
-    return update_history(spark, vitals.extract_vitals(census), store, history, snapshot_id)
+    snapshot = vitals.extract_vitals(census)
+    if exported is not None:
+        snapshot = snapshot.unionByName(export_vitals(exported))
+    return update_history(spark, snapshot, store, history, snapshot_id)
+
+
+def choose_for_experiment(spark: SparkSession, patients: DataFrame, roster: DataFrame, store: VersionedTable,
+                          history: DataFrame | None = None) -> int:
+    """Put the current patients of the listed beds into the experiment and publish the marked history.
+
+    Every stored reading of a chosen encounter gets the flag, and later readings inherit it.
+    Other flags stay as they are. ``history`` defaults to the store's current version.
+    Returns how many chosen encounters have no reading yet; nothing is stored for them.
+    """
+    if history is None:
+        history = read_history(spark, store)
+    chosen = cohort.current_encounters(patients, check_roster(roster))
+    store.publish_segmented(vitals.mark_chosen(history, chosen), "isDischarged", [])
+    without_readings = chosen.join(vitals.distinct_encounters(history), list(ENCOUNTER), "left_anti").count()
+    if without_readings:
+        log.warning("%s chosen encounters have no reading yet", without_readings)
+    return without_readings
+
+
+def publish_history_csv(history: DataFrame, store: VersionedTable) -> Version:
+    """Publish the history as header CSV, for tools that read nothing else.
+
+    Readers switch to it once all of it is written. Read it with ``read_history(spark, store, fmt="csv")``.
+    """
+    return store.publish(history, write=write_csv_table)
 
 
 # ---------------------------------------------------------------- census replay

@@ -20,6 +20,7 @@ from bedside.functions.fields import Fields
 from bedside.operators import census as census_ops
 from bedside.operators import cohort, features, history_stats, vitals
 from bedside.operators.exports import export_flags, export_vitals
+from bedside.operators.replay import growth_by_unit
 from bedside.operators.replay import run_counts as replay_counts
 from bedside.operators.reshape import NOTE_COLUMNS, build_base, flatten_structs
 from bedside.operators.serialize import serialize_columns
@@ -226,6 +227,19 @@ def respiratory_feature_table(spark, root):
     return _written(spark, features.feature_table(_patients(spark, root)), "feature-table")
 
 
+# An example of rules of one's own: drugs given now, a noted diagnosis, and carbon dioxide in the blood.
+EXAMPLE_RULES = (
+    features.KeywordRule("isOnVasopressor", ("noradrenaline", "vasopressin"), ("orders.active.medications.name",)),
+    features.KeywordRule("isSepsisNoted", ("sepsis",), ("diagnoses", "notesDiagnoses")),
+    features.LabRule("isHypercapnic", "ABG", {"pCO2": (None, 45.0)}),
+)
+
+
+def own_rule_feature_table(spark, root):
+    """The feature table with rules of the caller's own in place of the built-in ones."""
+    return _written(spark, features.feature_table(_patients(spark, root), EXAMPLE_RULES), "own-rule-features")
+
+
 def admitted_features(spark, root):
     return features.feature_table(cohort.filter_admitted(_patients(spark, root)))
 
@@ -365,6 +379,36 @@ def live_vitals_job(spark, root):
     return jobs.current_history(spark, store, history)
 
 
+def full_census_vitals_job(spark, root):
+    """The live job over stored and export-fed patients together."""
+    store = VersionedTable(spark, work_dir(spark, "history-store"))
+    history = _history(spark, root)
+    exports = _written(spark, upsert(None, land_patient_exports(spark, root)), "current-exports")
+    jobs.live_vitals_job(spark, _patients(spark, root), store, history, exports=exports)
+    return jobs.current_history(spark, store, history)
+
+
+def choose_experiment_encounters(spark, root):
+    """Bring the history up to date, then put the current patients of the listed beds into the experiment."""
+    store = VersionedTable(spark, work_dir(spark, "history-store"))
+    patients, history = _patients(spark, root), _history(spark, root)
+    jobs.live_vitals_job(spark, patients, store, history)
+    jobs.choose_for_experiment(spark, patients, _roster(spark, root), store, jobs.current_history(spark, store, history))
+    return read_history(spark, store)
+
+
+def publish_history_csv(spark, root):
+    """The history published as CSV and read back."""
+    store = VersionedTable(spark, work_dir(spark, "history-csv"))
+    jobs.publish_history_csv(_history(spark, root), store)
+    return read_history(spark, store, fmt="csv")
+
+
+def study_arm_report(spark, root):
+    """Distress flags and mean heart and respiratory rates of the roster's study arms."""
+    return history_stats.study_arm_report(roster_feature_job(spark, root), _patients(spark, root), _history(spark, root))
+
+
 def run_counts(spark, root):
     patients, roster, history = _patients(spark, root), _roster(spark, root), _history(spark, root)
     run = jobs.roster_feature_job(patients, roster, None)
@@ -434,6 +478,11 @@ def replay_run_counts(spark, root):
     return replay_counts(replay)
 
 
+def history_growth_by_capture(spark, root):
+    """Readings that each census capture adds to the history, per hospital unit."""
+    return growth_by_unit(jobs.replay_census(_census(spark, root), _manifest(spark, root), _history(spark, root)))
+
+
 def stream_census_vitals(spark, root):
     census = _census(spark, root)
     stream = _table_stream(spark, root, "census_snapshots", census.schema)

@@ -42,6 +42,9 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
 def read_history(spark: SparkSession, location: str | VersionedTable, fmt: str = "parquet",
                  extra: T.StructType | None = None) -> DataFrame:
     """The stored history with declared types; an absent location gives an empty table."""
+    if isinstance(location, VersionedTable) and fmt == "csv":
+        current = location.current()
+        return read_history(spark, current.path, fmt, extra) if current else empty_history(spark, extra)
     if isinstance(location, VersionedTable):
         df = location.read()
         return typed_history(df) if df is not None else empty_history(spark, extra)

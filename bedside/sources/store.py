@@ -28,6 +28,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -56,7 +57,7 @@ class Version:
 
 
 class VersionedTable:
-    """A Parquet table published as numbered, complete versions under ``root``."""
+    """A table published as numbered, complete versions under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -180,10 +181,17 @@ class VersionedTable:
         jvm, _, fs = self._fs()
         fs.create(jvm.org.apache.hadoop.fs.Path(path + "/" + MARKER), False).close()
 
-    def publish(self, df: DataFrame, snapshot_id: int | None = None) -> Version:
-        """Write ``df`` as the next version; raise (leaving the current one) on failure."""
+    def publish(self, df: DataFrame, snapshot_id: int | None = None,
+                write: Callable[[DataFrame, str], None] | None = None) -> Version:
+        """Write ``df`` as the next version; raise (leaving the current one) on failure.
+
+        ``write`` puts a table into a new folder, by default as Parquet.
+        """
         sequence, snapshot_id, path = self._next_version(snapshot_id)
-        df.write.mode("errorifexists").parquet(path)
+        if write is None:
+            df.write.mode("errorifexists").parquet(path)
+        else:
+            write(df, path)
         self._mark(path)
         return Version(sequence, snapshot_id, path, True)
 
