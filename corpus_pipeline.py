@@ -38,11 +38,12 @@ def drop_near_duplicates(spark: SparkSession, documents: DataFrame, folder: str)
     Of rows that repeat an id and its text one stays. Documents without an id can't be chosen by it and all stay.
     """
     groups = simhash.near_duplicates(documents.select("doc_id", "text"), keep=["doc_id"])
-    first = groups.where("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("times"))
-    first = stored(first, "corpus-first-copies")
-    once = documents.join(first.where("times = 1"), "doc_id", "left_semi")
-    repeated = documents.join(first.where("times > 1"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return once.unionByName(repeated).unionByName(documents.where("doc_id is null")).select(*documents.columns)
+    # Only ids that go or repeat are looked up. They are few as a rule, so that most texts needn't be shuffled.
+    times = groups.where("doc_id is not null").groupBy("doc_id").agg(F.count_if(F.expr("doc_id = component_id")).alias("times"))
+    others = stored(times.where("times != 1"), "corpus-other-copies")
+    once = documents.join(others, "doc_id", "left_anti")
+    repeated = documents.join(others.where("times > 1"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return once.unionByName(repeated).select(*documents.columns)
 
 
 def drop_contaminated(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
