@@ -11,10 +11,12 @@ words, again from the start when all are used.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from bedside.llm.tables import stored, without, words
+from bedside.llm.tables import map_texts, stored, without, words
 
 BLOCK_WORDS = 32
 #: Times that the words of a source may be used at most.
@@ -85,25 +87,23 @@ def _running_sum(df: DataFrame, group: str, piece: str, order: Sequence[str], si
     return summed.join(offsets, [group, piece]).withColumn(name, F.col("_offset") + F.col("_inside")).drop("_offset", "_inside")
 
 
-def mix(
-    documents: DataFrame,
-    weights: DataFrame,
-    block_words: int = BLOCK_WORDS,
-    max_repeats: int = MAX_REPEATS,
-    keep: Sequence[str] | None = None,
-) -> DataFrame:
-    """Add ``size``, ``source_size``, ``target`` and ``taken`` to each document.
+class _Plan(NamedTuple):
+    """What the mix takes of each document, as tables that share ``_row``."""
+
+    documents: DataFrame
+    parts: DataFrame
 
-    ``size`` counts the document's words and ``taken`` those that the mix takes, repeats counted.
-    ``weights`` has a row for each ``source`` (null for documents without one) with its ``weight``; a
-    source missing there has weight zero. Null and blank texts have size and ``taken`` zero. Rows
-    with equal ids are placed one by one; equal rows are interchangeable, so runs agree. ``keep``
-    names the columns that the result carries on, all by default.
+
+def _plan(documents: DataFrame, columns: Sequence[str], weights: DataFrame, block_words: int, max_repeats: int) -> _Plan:
+    """Place the documents in the blocks of their sources, and these in the slots of the mix.
+
+    ``documents`` has the given columns, ``_row``, ``size``, ``source_size`` and ``target``. ``parts`` has a
+    row for each stretch of a document in a slot: ``slot``, ``slot_word`` where it starts there,
+    ``first_word`` where it starts in the document, and ``n_words``.
     """
-    kept = without(documents.select(*(documents.columns if keep is None else keep)), ["size", "source_size", "target", "taken"])
     sized = stored(
         documents.select(
-            *[F.col(f"`{c}`") for c in kept],
+            *[F.col(f"`{c}`") for c in columns],
             F.monotonically_increasing_id().alias("_row"),
             F.col("source").alias("_source"),
             F.struct(F.xxhash64("doc_id", F.lit("order")).alias("hash"), "doc_id").alias("_order"),
@@ -124,9 +124,71 @@ def mix(
     end = F.col("start") + F.col("size")
     blocks = F.sequence(F.floor(F.col("start") / block_words), F.floor((end - 1) / block_words))
     parts = placed.select("_row", "source_no", "start", end.alias("end"), F.explode(blocks).alias("block"))
-    inside = F.least("end", (F.col("block") + 1) * block_words) - F.greatest("start", F.col("block") * block_words)
-    uses = schedule(targets, block_words, max_repeats).groupBy("source_no", "block").agg(F.count("*").alias("uses"))
-    taken = parts.join(uses, ["source_no", "block"]).groupBy("_row").agg(F.sum(inside * F.col("uses")).alias("taken"))
-    return sized.join(taken, "_row", "left").select(
+    first = F.greatest("start", F.col("block") * block_words)
+    parts = parts.select(
+        "_row",
+        "source_no",
+        "block",
+        (first - F.col("block") * block_words).alias("slot_word"),
+        (first - F.col("start")).alias("first_word"),
+        (F.least("end", (F.col("block") + 1) * block_words) - first).alias("n_words"),
+    )
+    scheduled = parts.join(schedule(targets, block_words, max_repeats), ["source_no", "block"])
+    return _Plan(sized, scheduled.select("_row", "slot", "slot_word", "first_word", "n_words"))
+
+
+def _cut(text: bytes, ranges: Sequence[dict]) -> list[bytes]:
+    """The stretches of a text, each with the white space up to the next word."""
+    chars = np.frombuffer(text, dtype=np.uint8)
+    blank = (chars == 0x20) | (chars >= 0x09) & (chars <= 0x0D)
+    starts = np.append(np.flatnonzero(~blank & np.append(True, blank[:-1])), len(text)).tolist()
+    return [text[starts[r["first_word"]] : starts[r["first_word"] + r["n_words"]]] for r in ranges]
+
+
+def mix(
+    documents: DataFrame,
+    weights: DataFrame,
+    block_words: int = BLOCK_WORDS,
+    max_repeats: int = MAX_REPEATS,
+    keep: Sequence[str] | None = None,
+) -> DataFrame:
+    """The mix itself: a row for each stretch of a document in a slot, in no order of rows.
+
+    Ordered by ``slot`` and ``slot_word``, the place in the slot, the rows read as the mix. ``text`` holds
+    the ``n_words`` words of the document from ``first_word`` on, counted from 0, with the white space after
+    each. What is used again comes again, and what isn't taken is missing. ``weights`` has a row for each
+    ``source`` (null for documents without one) with its ``weight``; a source missing there has weight
+    zero. Rows with equal ids are placed one by one; equal rows are interchangeable, so runs agree.
+    ``keep`` names the columns of the documents that the result carries on, all by default.
+    """
+    new = ["slot", "slot_word", "first_word", "n_words", "text"]
+    kept = without(documents.select(*(documents.columns if keep is None else keep)), new)
+    # Names of the plan's own columns may stand among those of the documents.
+    carried = documents.select("doc_id", "source", "text", F.struct(*[F.col(f"`{c}`") for c in kept]).alias("_kept"))
+    plan = _plan(carried, ["_kept", "text"], weights, block_words, max_repeats)
+    # A document has no more parts than its own words and the repeats allow.
+    parts = plan.parts.groupBy("_row").agg(F.collect_list(F.struct(*new[:-1])).alias("_parts"))
+    joined = plan.documents.select("_row", "_kept", "text").join(parts, "_row")
+    cut = map_texts(joined, "_texts array<binary>", lambda texts, parts: [list(map(_cut, texts, parts))], ["_kept", "_parts"], ("text", "_parts"))
+    rows = cut.select("_kept", F.explode(F.arrays_zip("_parts", "_texts")).alias("_part"))
+    return rows.select(*[f"_part._parts.{c}" for c in new[:-1]], *[F.col(f"_kept.`{c}`") for c in kept], F.col("_part._texts").cast("string").alias("text"))
+
+
+def words_taken(
+    documents: DataFrame,
+    weights: DataFrame,
+    block_words: int = BLOCK_WORDS,
+    max_repeats: int = MAX_REPEATS,
+    keep: Sequence[str] | None = None,
+) -> DataFrame:
+    """Add ``size``, ``source_size``, ``target`` and ``taken`` to each document.
+
+    ``size`` counts the document's words and ``taken`` those in the rows that ``mix`` has of it, repeats
+    counted. Null and blank texts have size and ``taken`` zero. The parameters are those of ``mix``.
+    """
+    kept = without(documents.select(*(documents.columns if keep is None else keep)), ["size", "source_size", "target", "taken"])
+    plan = _plan(documents, kept, weights, block_words, max_repeats)
+    taken = plan.parts.groupBy("_row").agg(F.sum("n_words").alias("taken"))
+    return plan.documents.join(taken, "_row", "left").select(
         *[F.col(f"`{c}`") for c in kept], "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")
     )

@@ -77,7 +77,7 @@ def source_weights(documents: DataFrame) -> DataFrame:
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Mix the sources to their target shares and tell how many words of each document are taken."""
     documents = read_table(spark, folder, "documents")
-    return mixture.mix(documents, source_weights(documents), keep=["doc_id"])
+    return mixture.words_taken(documents, source_weights(documents), keep=["doc_id"])
 
 
 def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Turn a table of raw documents into a training mix, stage by stage.
 
 Each stage takes the documents that the one before kept and returns those that it keeps, with
-the columns of ``documents``; the last one adds how many words of each the mix takes.
+the columns of ``documents``; the last one cuts them into the blocks of the mix.
 """
 
 from __future__ import annotations
@@ -53,8 +53,8 @@ def drop_contaminated(spark: SparkSession, documents: DataFrame, folder: str) ->
 
 
 def mix_sources(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Add how many words of each document the mix takes: ``taken``, repeats counted, 0 for those left out."""
-    return mixture.mix(documents, queries.source_weights(documents))
+    """Mix the sources to their target shares: stretches of documents that read as the mix by ``slot`` and ``slot_word``."""
+    return _with_text(mixture.mix(documents, queries.source_weights(documents)))
 
 
 STAGES = [

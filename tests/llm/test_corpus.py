@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import random
+from collections import Counter
 from datetime import datetime, timezone
 
 import corpus_pipeline
@@ -53,7 +54,7 @@ def test_loser_tree_merges():
 
 def test_mixture_meets_its_targets(documents, rows):
     weights = queries.source_weights(documents)
-    first, again = (sorted(map(tuple, mixture.mix(documents, weights, keep=["doc_id", "source"]).collect()), key=lambda r: r[0]) for _ in range(2))
+    first, again = (sorted(map(tuple, mixture.words_taken(documents, weights, keep=["doc_id", "source"]).collect()), key=lambda r: r[0]) for _ in range(2))
     assert first == again and len(first) == len(rows)
     sizes = {row[0]: len((row[1] or "").encode().split()) for row in rows}
     by_source = {}
@@ -79,6 +80,20 @@ def test_mixture_meets_its_targets(documents, rows):
         assert abs(taken - target) <= 4 * mixture.BLOCK_WORDS
 
 
+def test_mix_holds_the_words_of_its_slots(documents, rows):
+    weights = queries.source_weights(documents)
+    found = sorted(mixture.mix(documents, weights).collect(), key=lambda r: (r.slot, r.slot_word))
+    texts, taken, filled = {row[0]: row[1] for row in rows}, Counter(), Counter()
+    for row in found:
+        assert row.text.encode().split() == texts[row.doc_id].encode().split()[row.first_word : row.first_word + row.n_words]
+        assert row.text in texts[row.doc_id] and row.slot_word == filled[row.slot] and row.extra == 1
+        filled[row.slot] += row.n_words
+        taken[row.doc_id] += row.n_words
+    assert max(filled.values()) == mixture.BLOCK_WORDS
+    counted = {r.doc_id: r.taken for r in mixture.words_taken(documents, weights).collect()}
+    assert counted == {doc: taken[doc] for doc in texts} and max(taken[k] / len(texts[k].split()) for k in taken) == 3
+
+
 def test_slots_of_every_stretch_are_spread_by_target(spark):
     sources = spark.createDataFrame([(1, 60_000, 64_000.0), (2, 60_000, 32_000.0), (3, 60_000, 32_000.0)], "source_no int, source_size long, target double")
     slots = sorted((r.slot, r.source_no) for r in mixture.schedule(sources).collect())
@@ -90,7 +105,9 @@ def test_pipeline_keeps_one_of_each_group_and_drops_contaminated(spark, document
     passage = " ".join(rows[13][1].split()[:15])
     documents.drop("extra").write.parquet(f"{scratch}/documents.parquet")
     spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
-    kept = {r.doc_id for r in corpus_pipeline.run(spark, scratch).collect()}
+    mixed = corpus_pipeline.run(spark, scratch).collect()
+    kept = {r.doc_id for r in mixed}
+    assert all(len(r.text.encode().split()) == r.n_words <= mixture.BLOCK_WORDS for r in mixed)
     assert not kept & {13, 80, 81, 82, 83, *range(60, 68)}
     assert {0, 5, 20, 85} <= kept
     assert [name for name, _ in corpus_pipeline.STAGES] == ["language", "lines", "near_duplicates", "benchmark", "mixture"]
@@ -105,4 +122,5 @@ def test_near_duplicates_of_rows_that_repeat_or_lack_an_id(spark):
 
 
 def test_mixture_of_nothing(nothing):
-    assert mixture.mix(nothing, queries.source_weights(nothing)).collect() == []
+    weights = queries.source_weights(nothing)
+    assert mixture.mix(nothing, weights).collect() == mixture.words_taken(nothing, weights).collect() == []
