@@ -31,7 +31,7 @@ STRONG = {
 #: Weak kinds. Each stands for one part of a credential.
 WEAK = {
     "identifier": re.compile(r"""(?<![A-Za-z])(?:user(?:_?name|_?id)?|login|client_?id|account(?:_?id)?)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._-]{3,}""", re.I | re.A),
-    "key": re.compile(r"(?<![A-Za-z0-9+/=_-])(?=[A-Za-z+/_-]*[0-9])(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-z])[A-Za-z0-9+/_-]{24,128}={0,2}(?![A-Za-z0-9+/=_-])"),
+    "key": re.compile(r"(?<![A-Za-z0-9+/=_-])(?=[A-Za-z+/_-]*[0-9])(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-z])[A-Za-z0-9+/_-]{24,}={0,2}(?![A-Za-z0-9+/=_-])"),
     "endpoint": re.compile(r"""[a-z][a-z0-9+.-]{1,15}://[^\s"'<>]+""", re.A),
 }
 PART = {"access": "identifier", "identifier": "identifier", "assign": "secret", "hex": "secret", "key": "secret", "endpoint": "endpoint"}
