@@ -15,6 +15,7 @@ import re
 from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from functools import lru_cache
+from itertools import chain, takewhile
 
 from pyspark.sql import DataFrame
 
@@ -39,18 +40,44 @@ GIVEN_NAMES = {
 }
 _LISTED = {name: names for lists in GIVEN_NAMES.values() for names in lists for name in names}
 
-#: What may stand before a name, as the start of a word.
+#: What may stand before a name, as the start of a word. Names are looked ahead at, as they may hold the next title.
 _TITLE = re.compile(
-    r"(?:Mrs?|Ms|Miss|Dr|Prof|Herr|Frau|Monsieur|Madame|Mme|Señora?|Sra?|Господин|Госпожа)\.?\x20(?P<name>[^\W\d_][^\W\d_]+(?:[ -][^\W\d_][^\W\d_]+){0,2})"
+    r"(?:Mrs?|Ms|Miss|Dr|Prof|Herr|Frau|Monsieur|Madame|Mme|Señora?|Sra?|Господин|Госпожа)\.?\x20(?=(?P<name>[^\W\d_][^\W\d_]+(?:[ -][^\W\d_][^\W\d_]+){0,2}))"
 )
+#: A listed given name and the words after it, as the start of a word.
+_GIVEN = re.compile(rf"(?P<given>{'|'.join(form for name in _LISTED for form in (name.capitalize(), name.upper()))})(?=(?P<name>(?:[ -][^\W\d_][^\W\d_]+){{1,2}}))")
 #: Every number among the patterns below holds such a stretch.
-_LONG_NUMBER = re.compile(r"\d[\d .()-]{5,}\d", re.A)
+_LONG_NUMBER = re.compile(r"\d[\d ./()-]{5,}\d", re.A)
+#: A digit of a phone number; one that starts a group has another after it.
+_DIGIT = r"(?:(?:\x20?[/-]\x20?|[\x20.])(?=\d\d))?\d"
+#: Dates, spans of years and decimal numbers, which look like phone numbers in groups.
+_NO_PHONE = r"""
+    (?:19|20)\d\d[./-][01]\d[./-][0-3]\d(?!\d) | [0-3]\d[./-][0-3]\d[./-](?:19|20)\d\d(?!\d) | [01]\d/(?:19|20)\d\d(?!\d)
+    | (?:1[5-9]|20)\d\d\x20?[./-]\x20?(?:1[5-9]|20)\d\d(?!\d) | \d+\.\d+(?!\.?\d)(?!\x20\d)
+"""
+#: Numbers in the usual groups of a country come first, so that a number after them isn't taken for a part of them.
+_PHONE = rf"""
+    (?<![\w.+-])(?:
+        (?:\+?1[\x20.-]?)?(?:\([2-9]\d\d\)[\x20.-]?|[2-9]\d\d[\x20.-])\d{{3}}[\x20.-]\d{{4}}
+        | (?:(?:\+|00)33[\x20.-]?(?:\(0\)\x20?)?|0)[1-9](?P<gap>[\x20.-]?)\d\d(?:(?P=gap)\d\d){{3}}
+        | (?:(?:\+|00)34[\x20.-]?)?[6-9]\d(?:\d[\x20.-]\d{{3}}[\x20.-]\d{{3}}|\d(?:[\x20.-]\d\d){{3}}|[\x20.-]\d{{3}}(?:[\x20.-]\d\d){{2}})
+        # With a country code, an area code in brackets, or the zero before an area code.
+        | \+[1-9]\d{{0,2}}[\x20./-]?(?:\(\d{{1,5}}\)[\x20./-]?)?\d(?:[\x20./-]?\d){{5,12}}
+        | \(\d{{2,5}}\)(?:\x20?[/-]\x20?|[\x20.])?\d(?:{_DIGIT}){{4,9}}(?:-\d{{1,4}})?
+        | (?!{_NO_PHONE})0\d(?:{_DIGIT}){{6,10}}(?:-\d{{1,4}})?
+        # With none of them, a number that isn't part of a longer row of numbers.
+        | (?!{_NO_PHONE})[1-9]\d(?:{_DIGIT}){{7,10}}(?![\x20./-]\d)
+        | (?:\+\d{{1,3}}[\x20.-]?)?(?:\(\d{{2,4}}\)[\x20.-]?|\d{{2,4}}[\x20.-])\d{{3,4}}[\x20.-]\d{{3,4}}
+    )(?![\w-])
+    | (?<![\w+])\+\d{{8,14}}(?!\w)
+"""
 #: Kinds of entities; where finds overlap, the earlier kind counts.
 PATTERNS = {
     "email": re.compile(r"(?<![\w.+-])[\w.+-]+@(?:[\w-]+\.)+[^\W\d_]{2,}"),
     "ipv4": re.compile(r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)", re.A),
-    "card": re.compile(r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])", re.A),
-    "phone": re.compile(r"(?<![\w.+-])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?![\w-])|(?<![\w+])\+\d{8,14}(?!\w)", re.A),
+    # After a plus sign, up to 15 digits are a phone number.
+    "card": re.compile(r"(?<![\w.-])(?:(?<!\+)\d(?:[ -]?\d){12,18}|(?<=\+)\d(?:[ -]?\d){15,18})(?![\w-])", re.A),
+    "phone": re.compile(_PHONE, re.A | re.X),
 }
 
 
@@ -104,7 +131,7 @@ def _card(text: str, key: bytes) -> str:
 
 def _phone(text: str, key: bytes) -> str:
     """Keeps the country code."""
-    code = re.match(r"\+\d{1,3}(?=[ .(-])|\+\d", text)
+    code = re.match(r"\+\d{1,3}(?=[ ./(-])|\+\d", text)
     at = code.end() if code else 0
     return text[:at] + permute_text(text[at:], key)
 
@@ -141,22 +168,22 @@ _SURROGATES = {"email": _email, "ipv4": _ipv4, "card": _card, "phone": _phone, "
 
 
 def _name_parts(text: str) -> set[str]:
-    """The capitalised words that follow a title, also in capitals throughout."""
+    """The capitalised words that follow a title, and listed given names with those that follow them; also in capitals throughout."""
     parts: set[str] = set()
-    for match in _TITLE.finditer(text):
+    for match in chain(_TITLE.finditer(text), _GIVEN.finditer(text)):
         if match.start() and text[match.start() - 1].isalnum():
             continue
-        for word in re.split(r"[ -]", match["name"]):
-            if not word[0].isupper():
-                break
-            parts |= {word, word.upper()}
+        words = list(takewhile(lambda word: word[0].isupper(), re.split(r"[ -]", match["name"].lstrip(" -"))))
+        if words and match.re is _GIVEN:
+            words.append(match["given"])
+        parts.update(words, map(str.upper, words))
     return parts
 
 
 def find_entities(text: str) -> list[tuple[int, int, str]]:
     """Start, end and kind of each entity in order of place, none overlapping.
 
-    Parts of a name found after a title count wherever the text repeats them.
+    Parts of a name found after a title or with a listed given name count wherever the text repeats them.
     """
     patterns = {"email": PATTERNS["email"]} if "@" in text else {}
     if _LONG_NUMBER.search(text):
