@@ -22,7 +22,7 @@ import xxhash
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, functions as F
 
-from bedside.llm.tables import map_texts, ship_package
+from bedside.llm.tables import map_texts, ship_package, stored
 
 WINDOW = 20
 #: Rows of the sketch, each with an odd factor of its own that spreads hashes over cells.
@@ -164,21 +164,37 @@ def _estimated_repeats(windows: Windows, sketch: Broadcast, bits: int) -> np.nda
     return np.flatnonzero(chosen)
 
 
+def _placed(documents: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The given columns and ``text`` with ``_place``, a number of its own for each row, in order of ``doc_id``.
+
+    Ids that tell all rows apart are the numbers. Else rows are sorted by id, null last, and text, and
+    written with their numbers, so that every later reading finds the same ones.
+    """
+    selected = documents.select(*[F.col(f"`{c}`") for c in dict.fromkeys([*columns, "doc_id", "text"])])
+    if selected.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty():
+        return selected.withColumn("_place", F.col("doc_id").cast("long"))
+    # The row's first number spreads equal rows over the sorted parts.
+    numbered = selected.withColumn("_place", F.monotonically_increasing_id())
+    ordered = numbered.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"), "_place")
+    return stored(ordered.withColumn("_place", F.monotonically_increasing_id()), "passages-places")
+
+
 def remove_repeated_passages(documents: DataFrame, window: int = WINDOW, keep: Sequence[str] | None = None) -> DataFrame:
     """Add ``n_words``, ``n_removed``, ``kept_text`` and ``kept_sha256``.
 
     A word is removed when a window of ``window`` words covers it whose words also start earlier:
     in a document with a smaller ``doc_id``, or further up in the same one. Kept words are joined
     by one space. Null and blank texts have no words and an empty ``kept_text``. A null ``doc_id``
-    counts as the largest. Rows that share an id are one place: their windows aren't removed on
-    account of each other.
+    counts as the largest. Rows that share an id or have none are documents of their own, in an
+    order that depends on their texts alone.
     """
     spark = documents.sparkSession
     ship_package(spark)
+    columns = list(documents.columns if keep is None else keep)
+    documents = _placed(documents, columns)
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = min(MAX_CELL_BITS, max(MIN_CELL_BITS, (size // BYTES_PER_CELL).bit_length()))
     sketch = spark.sparkContext.broadcast(_sketch(documents, window, bits))
-    place = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))
 
     def repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -189,7 +205,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW, keep: S
                 owner = np.asarray(batch.column(0))[windows.owner[windows.starts[chosen]]]
                 yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(other), pa.array(owner)], names=["key", "other", "place"])
 
-    found = documents.select(place.alias("place"), F.col("text").cast("binary")).mapInArrow(repeats, "key long, other long, place long")
+    found = documents.select(F.col("_place").alias("place"), F.col("text").cast("binary")).mapInArrow(repeats, "key long, other long, place long")
     firsts = found.groupBy("key", "other").agg(F.min("place").alias("place"))
     # The windows that each document is the first to have; as many as it has words at most.
     owned = firsts.groupBy("place").agg(F.collect_list("key").alias("_first"))
@@ -222,9 +238,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW, keep: S
             digests.append(hashlib.sha256(text).hexdigest())
         return counts, gone, texts, digests
 
-    columns = list(documents.columns if keep is None else keep)
-    placed = documents.withColumn("_place", place)
-    joined = placed.join(owned.withColumnRenamed("place", "_place"), "_place", "left")
+    joined = documents.join(owned.withColumnRenamed("place", "_place"), "_place", "left")
     return map_texts(joined, "n_words long, n_removed long, kept_text binary, kept_sha256 string", rebuild, columns, ("text", "_first"))
 
 

@@ -76,6 +76,17 @@ def test_repeated_passages(documents, rows):
     assert want[13][1] >= 60
 
 
+def test_repeated_passages_of_rows_that_repeat_or_lack_an_id(spark):
+    """One row keeps a passage, whatever ids the others have."""
+    shared, other = (" ".join(f"{name}{k}" for k in range(30)) for name in "ab")
+    rows = [(None, f"{shared} x"), (None, f"{shared} y"), (None, f"{shared} y"), (None, other), (7, other), (7, other), (7, f"z {other}"), (None, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = sorted(((r.doc_id or 0, r.n_words, r.n_removed) for r in remove_repeated_passages(table).collect()))
+    assert [r[2] for r in found if r[0] == 0 and r[1] == 30] == [30]
+    assert sorted(r[2] for r in found if r[0] == 0 and r[1] == 31) == [0, 30, 31]
+    assert sorted(r[2] for r in found if r[0] == 7) == [0, 30, 30] and len(found) == len(rows)
+
+
 def test_repeated_lines(documents, rows):
     texts = {row[0]: row[1] for row in rows}
     found = {r.doc_id: r for r in remove_repeated_chunks(documents).collect()}
