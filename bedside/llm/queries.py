@@ -11,11 +11,20 @@ from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from bedside.llm import decontamination, language, lines, mixture, quality, secret_scan, simhash, substrings, surrogates, warc
+from bedside.llm import decontamination, filter_audit, language, lines, mixture, quality, resampling, secret_scan, similar_sets, simhash, substrings, surrogates, warc
+from bedside.llm.tables import stored
 from bedside.session import read_table, work_dir
 
 #: Weights that sources take in turn.
 SOURCE_WEIGHTS = (5, 2, 1)
+#: What documents meet that fail a filter: too short, repetitive, loud, full of symbols, copied.
+FILTERS = {
+    "A": "n_words < 200",
+    "B": "100 * n_distinct_words < 50 * n_words",
+    "C": "100 * n_capitals > 3 * n_code_points",
+    "D": "n_symbols > 0",
+    "E": "is_copy",
+}
 #: The day that pages without a capture time of their own are filed under.
 CRAWL_TIME = datetime(2026, 1, 1, tzinfo=timezone.utc)
 
@@ -96,3 +105,23 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def leaked_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Find credentials in every document, weak parts only where their complement is near."""
     return secret_scan.scan(read_table(spark, folder, "documents"), keep=["doc_id"])
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Show for each language what five filters remove, good and toxic documents apart, in every order."""
+    measured = stored(filter_audit.measure_texts(read_table(spark, folder, "documents"), keep=["doc_id", "lang"]), "filter-measures")
+    labels = read_table(spark, folder, "labels").groupBy("doc_id").agg(F.max("quality").alias("quality"), F.max("toxic").alias("toxic"))
+    labelled = filter_audit.mark_copies(measured).join(labels, "doc_id", "left")
+    filters = {name: F.expr(condition) for name, condition in FILTERS.items()}
+    marks = {"good": F.col("quality") == 1, "toxic": F.col("toxic") == 1}
+    return filter_audit.audit(labelled, filters, F.coalesce("lang", F.lit("")), marks)
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw a quarter of the documents, most likely those that read like the benchmark."""
+    return resampling.resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), keep=["doc_id"])
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents that share 85 % of their runs of five words."""
+    return similar_sets.similar_documents(read_table(spark, folder, "documents"), keep=["doc_id"])

@@ -35,6 +35,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def join_unevenly(rows: DataFrame, values: DataFrame, key: str, times: str) -> DataFrame:
+    """Join ``rows`` to ``values``, which has one row for each ``key`` and how often it occurs among them.
+
+    A key that holds more than a thousandth of all rows is no hot spot: there are a thousand such keys
+    at most, and their values go to every task. ``values`` should be a stored table, as it is read three times.
+    """
+    total = values.agg(F.sum(times)).first()[0] or 0
+    frequent = F.col(times) > total // 1000
+    common = F.broadcast(values.where(frequent))
+    rest = rows.join(common.select(key), key, "left_anti").join(values.where(~frequent), key)
+    return rows.join(common, key).unionByName(rest)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Send this package to the executors, which may not have it installed."""
     _ship_once(spark.sparkContext.applicationId)
