@@ -19,11 +19,12 @@ import hashlib
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 
 from bedside.llm.components import connected_components
-from bedside.llm.tables import join_unevenly, map_texts, stored, without
+from bedside.llm.tables import join_unevenly, map_texts, ship_package, stored, without
 
 SHINGLE_WORDS = 5
 #: Least similarity of linked sets in a hundred: shared shingles to all shingles.
@@ -32,8 +33,15 @@ TREES = 10
 #: Minwise tokens of a set.
 TOKENS = 64
 #: A node with more documents branches, up to ``MAX_DEPTH`` times.
-NODE_SIZE = 64
-MAX_DEPTH = 6
+NODE_SIZE = 256
+MAX_DEPTH = 4
+#: Pairs of a node that are looked at in one go.
+NODE_PAIRS = 2**22
+#: Documents on each side of a block of pairs, and pairs that are compared in one call of Python.
+BLOCK = 128
+PAIRS_PER_CALL = 5_000
+#: Size of the bitmap that picks texts for comparison.
+MAX_BITS = 2**28
 #: Sketches of linked sets differ in no more of 256 bits: the mean at a similarity of 85 % is 19, with a deviation of 7.
 MAX_SKETCH_BITS = 64
 
@@ -120,29 +128,80 @@ def _may_link(min_percent: int) -> Column:
     return sizes & (bits <= MAX_SKETCH_BITS)
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, documents: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose full sets are similar enough."""
-    pairs = stored(pairs.distinct(), "similar-pairs")
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    named = sets.join(involved, "id").select("id", F.col("doc_id").alias("_doc"), F.col("_text").alias("_hash"))
-    same = documents["doc_id"].eqNullSafe(F.col("_doc")) & (F.xxhash64(documents["text"]) == F.col("_hash"))
+def _texts(documents: DataFrame, sets: DataFrame, ids: DataFrame) -> DataFrame:
+    """The ``text`` of each ``id`` of ``ids``, once.
+
+    A bitmap of at most ``MAX_BITS`` sorts out most other documents before the texts are shuffled.
+    """
+    named = stored(sets.join(ids, "id").select("id", F.col("doc_id").alias("_doc"), F.col("_text").alias("_hash")), "similar-named")
+    bits = min(MAX_BITS, 1 << (16 * named.count()).bit_length())
+
+    def place(key: str) -> Column:
+        return F.pmod(key, F.lit(bits))
+
+    bitmap = named.groupBy(F.bitmap_bucket_number(place("_hash")).alias("_part"))
+    bitmap = F.broadcast(bitmap.agg(F.bitmap_construct_agg(F.bitmap_bit_position(place("_hash"))).alias("_bits")))
+    bit = F.bitmap_bit_position(place("_key"))
+    byte = F.conv(F.hex(F.substring("_bits", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    keyed = documents.select("doc_id", "text", F.xxhash64("text").alias("_key"))
+    likely = keyed.join(bitmap, F.bitmap_bucket_number(place("_key")) == F.col("_part")).where(F.getbit(byte, (bit % 8).cast("int")) == 1)
+    same = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("_key") == F.col("_hash"))
     # Rows that share id and text hold the same set.
-    texts = stored(documents.join(named, same).select("id", "text"), "similar-texts").dropDuplicates(["id"])
-    both = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("_left")), "a")
-    both = both.join(texts.select(F.col("id").alias("b"), F.col("text").alias("_right")), "b")
+    return likely.join(named, same).select("id", "text").dropDuplicates(["id"])
+
+
+def shared_counts(sets: Sequence[np.ndarray]) -> np.ndarray:
+    """How many shingles each two of the sets share, as a matrix."""
+    hashes = np.concatenate(sets)
+    owner = np.repeat(np.arange(len(sets)), [len(found) for found in sets])
+    _, number, times = np.unique(hashes, return_inverse=True, return_counts=True)
+    repeated = times[number] > 1
+    owner, number = owner[repeated], np.unique(number[repeated], return_inverse=True)[1]
+    order = np.argsort(number, kind="stable")
+    owner, number = owner[order], number[order]
+    total = np.zeros((len(sets), len(sets)))
+    for start in range(0, int(number[-1]) + 1 if len(number) else 0, _STRETCH):
+        begin, end = np.searchsorted(number, [start, start + _STRETCH])
+        holds = np.zeros((len(sets), _STRETCH), dtype=np.float32)
+        holds[owner[begin:end], number[begin:end] - start] = 1
+        total += holds @ holds.T
+    return total
+
 
-    def compare(lefts: Sequence[bytes], rights: Sequence[bytes]) -> list[list[bool]]:
+def _confirmed(pairs: DataFrame, sets: DataFrame, documents: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) whose full sets are similar enough.
+
+    Pairs with the same ``leader`` are cut into blocks of few documents, so that each text is sent
+    and split up once for all pairs of a block.
+    """
+    ship_package(pairs.sparkSession)
+    pairs = stored(pairs.groupBy("a", "b").agg(F.min("leader").alias("leader")), "similar-pairs")
+    widths = [F.ceil(F.approx_count_distinct(side) / BLOCK).alias(f"blocks_{side}") for side in "ab"]
+    groups = stored(pairs.groupBy("leader").agg(F.count("*").alias("times"), *widths), "similar-groups")
+    blocks = [F.pmod(F.xxhash64(side), F.col(f"blocks_{side}")) for side in "ab"]
+    cut = join_unevenly(pairs, groups, "leader", "times").select("a", "b", F.xxhash64("leader", *blocks).alias("block"))
+    # Small blocks share a task's call.
+    calls = max(1, pairs.count() // PAIRS_PER_CALL)
+    cut = stored(cut.withColumn("call", F.pmod("block", F.lit(calls))), "similar-blocks")
+    needed = cut.select("call", F.explode(F.array("a", "b")).alias("id")).distinct()
+    texts = needed.join(_texts(documents, sets, needed.select("id").distinct()), "id").select(F.col("call").alias("to_call"), "id", F.col("text").cast("binary"))
+
+    def compare(pairs: pa.Table, texts: pa.Table) -> pa.Table:
+        found = {id: shingles(text, shingle_words) for id, text in zip(texts["id"].to_pylist(), texts["text"].to_pylist(), strict=True)}
+        a, b, block = (pairs[c].to_numpy() for c in ("a", "b", "block"))
+        order = np.argsort(block, kind="stable")
         linked = []
-        last, left = None, None
-        for text, other in zip(lefts, rights, strict=True):
-            if text != last:
-                last, left = text, shingles(text, shingle_words)
-            right = shingles(other, shingle_words)
-            shared = len(np.intersect1d(left, right, assume_unique=True))
-            linked.append(100 * shared >= min_percent * (len(left) + len(right) - shared))
-        return [linked]
+        for part in np.split(order, np.flatnonzero(np.diff(block[order])) + 1):
+            ids, places = np.unique(np.concatenate([a[part], b[part]]), return_inverse=True)
+            own = [found[id] for id in ids.tolist()]
+            sizes = np.array([len(each) for each in own])
+            left, right = places[: len(part)], places[len(part) :]
+            shared = shared_counts(own)[left, right]
+            linked.append(part[100 * shared >= min_percent * (sizes[left] + sizes[right] - shared)])
+        chosen = np.concatenate(linked) if len(order) else order
+        return pa.table({"a": a[chosen], "b": b[chosen]})
 
-    return stored(map_texts(both, "_linked boolean", compare, ["a", "b"], ("_left", "_right")).where("_linked").select("a", "b"), "similar-links")
+    return stored(cut.groupBy("call").cogroup(texts.groupBy("to_call")).applyInArrow(compare, "a long, b long"), "similar-links")
 
 
 def _links(sets: DataFrame, documents: DataFrame, shingle_words: int, min_percent: int, trees: int, node_size: int) -> DataFrame:
@@ -151,12 +210,13 @@ def _links(sets: DataFrame, documents: DataFrame, shingle_words: int, min_percen
     facts = sets.select("id", F.struct("id", "_size", "_sketch").alias("facts"))
     left, right = (facts.select(F.col("id").alias(f"_{side}"), F.col("facts").alias(side)) for side in "ab")
     stars = leaves.where("id != leader").select(F.col("leader").alias("_a"), F.col("id").alias("_b")).distinct()
-    close = stars.join(right, "_b").join(left, "_a").where(_may_link(min_percent)).select(F.col("_a").alias("a"), F.col("_b").alias("b"))
+    close = stars.join(right, "_b").join(left, "_a").where(_may_link(min_percent))
+    close = close.select(F.col("_a").alias("a"), F.col("_b").alias("b"), F.col("_a").alias("leader"))
     links = _confirmed(close, sets, documents, shingle_words, min_percent)
 
     # Documents of a node that stay outside of its largest group are compared with all others there.
     open_leaves = leaves.where("n > 2")
-    pairs_at_once = node_size * node_size
+    pairs_at_once = NODE_PAIRS
     while True:
         roots = connected_components(links).withColumnRenamed("node", "id")
         grouped = open_leaves.select("node", "id", "leader").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
@@ -166,18 +226,18 @@ def _links(sets: DataFrame, documents: DataFrame, shingle_words: int, min_percen
         members = stored(join_unevenly(grouped, stored(nodes, "similar-open-nodes"), "node", "n").join(facts, "id"), "similar-open")
         if members.isEmpty():
             return links
-        # The share of a node's outsiders that are compared now; all of them in small nodes.
-        chance = F.pmod(F.xxhash64("id", "node", F.lit(pairs_at_once)), F.lit(2**20)) / 2**20
+        # The share of a node's outsiders that are compared now, the same ones in all trees; all of them in small nodes.
+        chance = F.pmod(F.xxhash64("id"), F.lit(2**20)) / 2**20
         asking = members.where((F.col("root") != F.col("main")) & (F.col("id") != F.col("leader")) & (chance < pairs_at_once / F.col("open_pairs")))
         asking = asking.select("node", F.col("root").alias("_root"), F.col("facts").alias("a"))
-        others = members.where("id != leader").select("node", "root", F.col("facts").alias("b"))
+        others = members.where("id != leader").select("node", "root", "leader", F.col("facts").alias("b"))
         close = asking.join(others, "node").where((F.col("root") != F.col("_root")) & _may_link(min_percent))
-        close = close.select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b"))
+        close = close.select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b"), "leader")
         links = links.unionByName(_confirmed(close, sets, documents, shingle_words, min_percent))
         open_leaves = members.where(F.col("open_pairs") > pairs_at_once)
         if open_leaves.isEmpty():
             return links
-        pairs_at_once *= 8
+        pairs_at_once *= 16
 
 
 def similar_documents(
