@@ -127,13 +127,18 @@ def study_arm_report(scored: DataFrame, patients: DataFrame, history: DataFrame)
         *flags.columns, F.coalesce("readings", F.lit(0)).alias("readings"), "mean_hr", "mean_rr")
 
 
+def counted_readings(history: DataFrame) -> DataFrame:
+    """Dated readings of known encounters with a numeric rate; those equal in all values count once."""
+    numbers = vitals_as_numbers(history.where(_keyed() & F.col("vitalTimestamp").isNotNull()))
+    return numbers.where(F.col("hr").isNotNull() | F.col("rr").isNotNull()).distinct()
+
+
 def hourly_vitals(history: DataFrame) -> DataFrame:
     """Mean, least and greatest heart and respiratory rate per encounter and UTC hour.
 
     Readings equal in all values count once; hours without a reading have no row.
     """
-    numbers = vitals_as_numbers(history.where(_keyed() & F.col("vitalTimestamp").isNotNull()))
-    readings = numbers.where(F.col("hr").isNotNull() | F.col("rr").isNotNull()).distinct()
+    readings = counted_readings(history)
     rates = [aggregate(name).alias(f"{name}_{label}") for name in ("hr", "rr")
              for label, aggregate in (("mean", F.avg), ("min", F.min), ("max", F.max))]
     hour = F.date_trunc("hour", "vitalTimestamp").alias("hour")

@@ -146,6 +146,11 @@ def within_snapshot(history: DataFrame, snapshot: DataFrame) -> DataFrame:
     return history.join(snapshot_encounters(snapshot), list(ENCOUNTER), "left_semi")
 
 
+def known_readings(history: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """What a merge looks up of stored readings: those of the snapshot's encounters, with their experiment flags."""
+    return within_snapshot(history, snapshot).select(*ENCOUNTER, "vitalTimestamp", "HR", "RR", "isChosenForExperiment")
+
+
 def new_vitals(history: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Snapshot rows (with a complete key) that match no stored reading.
 
@@ -237,13 +242,12 @@ def merge_vitals(history: DataFrame, snapshot: DataFrame, snapshot_is_empty: boo
     extra boolean column that is true on appended rows, for counting during
     the write.
 
-    ``lookup`` is the whole stored history when ``history`` holds only the
-    rows that may still change (those not yet discharged): discharge marking
-    then touches ``history`` alone, while new readings and inherited flags are
-    judged against ``lookup``.
+    ``lookup`` may hold the ``known_readings`` of the history, written before:
+    new readings and inherited flags are then judged against them, and the
+    history itself is read for discharge marking only.
     """
     history = conform_history(history)
-    lookup = history if lookup is None else conform_history(lookup)
+    lookup = history if lookup is None else lookup
     snapshot = conform_columns(snapshot, HISTORY_SCHEMA, HISTORY_FLAG_DEFAULTS, keep_others=False)
     if snapshot_is_empty is None:
         snapshot_is_empty = snapshot.isEmpty()

@@ -21,7 +21,8 @@ from bedside.operators.features import score
 from bedside.operators.reshape import build_base
 from bedside.schemas import ENCOUNTER, FEATURE_COLUMNS, FEATURE_DEFAULT_TYPES, FLAG_COLUMNS, ROSTER_KEYS
 from bedside.sources.csv_export import write_csv, write_csv_table
-from bedside.sources.history import read_history, typed_history
+from bedside.session import work_dir
+from bedside.sources.history import read_history
 from bedside.sources.roster import check_roster
 from bedside.sources.store import Version, VersionedTable
 
@@ -142,6 +143,13 @@ class UpdateResult:
 _ADDED = "_added"
 
 
+def _kept(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate result that several steps need, and read it back."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def update_history(spark: SparkSession, snapshot: DataFrame, store: VersionedTable,
                    history: DataFrame | None = None, snapshot_id: int | None = None) -> UpdateResult:
     """Merge a snapshot into the stored history and publish the result as a new version.
@@ -149,53 +157,32 @@ def update_history(spark: SparkSession, snapshot: DataFrame, store: VersionedTab
     ``history`` defaults to the store's current version (an empty store reads
     as an empty history). Snapshot rows with an incomplete key are rejected
     and counted. When history and snapshot are both empty nothing is
-    published. The counts are gathered while the new version is written, so
-    the merge runs once.
+    published.
 
-    Discharged rows never change again, so the new version keeps the store's
-    closed segments as they are and rewrites only the rows that may still
-    change (open rows, newly discharged rows and new readings).
+    The snapshot and the stored readings of its encounters are written first:
+    known readings and experiment flags are both looked up in these few rows.
+    The counts are gathered while the new version is written.
     """
-    kept = store.closed_segments() if history is None else None
     if history is None:
         history = read_history(spark, store)
-    changing = history
-    if kept is not None:
-        changing = typed_history(store.read(open_only=True))
-    else:
-        kept = []
+    snapshot = _kept(snapshot, "snapshot")
     key_missing = F.col("cpmrn").isNull() | F.col("encounter").isNull()
     stats = snapshot.agg(F.count(F.lit(1)).alias("rows"), F.count_if(key_missing).alias("rejected")).first()
     result = UpdateResult(rejected_rows=int(stats.rejected), snapshot_rows=int(stats.rows))
     snapshot_is_empty = result.snapshot_rows == 0
     if snapshot_is_empty and history.isEmpty():
         return result
-    merged = vitals.merge_vitals(changing, snapshot, snapshot_is_empty, added_marker=_ADDED, lookup=history)
+    known = None if snapshot_is_empty else _kept(vitals.known_readings(history, snapshot), "known-readings")
+    merged = vitals.merge_vitals(history, snapshot, snapshot_is_empty, added_marker=_ADDED, lookup=known)
     observed = Observation("history_update")
-    counted = merged.observe(observed, F.count_if(F.col(_ADDED)).alias("added")).drop(_ADDED)
-    version, written_open, written_closed = store.publish_segmented(counted, "isDischarged", kept, snapshot_id)
-    result.version = version
-    kept_rows = sum(seg.rows for seg in kept)
-    result.total_rows = kept_rows + written_open + written_closed
-    result.discharged_rows = kept_rows + written_closed
-    result.rows_added = int(observed.get["added"])
+    counted = merged.observe(observed, F.count(F.lit(1)).alias("total"), F.count_if(F.col("isDischarged")).alias("discharged"),
+                             F.count_if(F.col(_ADDED)).alias("added")).drop(_ADDED)
+    result.version = store.publish(counted, snapshot_id)
+    counts = observed.get
+    result.total_rows, result.discharged_rows, result.rows_added = (int(counts[k]) for k in ("total", "discharged", "added"))
     return result
 
 
-def compact_history(spark: SparkSession, store: VersionedTable) -> Version | None:
-    """Rewrite the stored history into one closed and one open segment, as a new version.
-
-    Every update adds a closed segment. Run this job now and then to keep their
-    number low; the rows stay as they are. Does nothing for an empty store.
-    """
-    current = store.current()
-    if current is None:
-        return None
-    history = typed_history(store.read())
-    version, _, _ = store.publish_segmented(history, "isDischarged", [], current.snapshot_id)
-    return version
-
-
 def live_vitals_job(spark: SparkSession, patients: DataFrame, store: VersionedTable,
                     history: DataFrame | None = None, snapshot_id: int | None = None,
                     exports: DataFrame | None = None) -> UpdateResult | None:
@@ -227,7 +214,7 @@ def choose_for_experiment(spark: SparkSession, patients: DataFrame, roster: Data
     if history is None:
         history = read_history(spark, store)
     chosen = cohort.current_encounters(patients, check_roster(roster))
-    store.publish_segmented(vitals.mark_chosen(history, chosen), "isDischarged", [])
+    store.publish(vitals.mark_chosen(history, chosen))
     without_readings = chosen.join(vitals.distinct_encounters(history), list(ENCOUNTER), "left_anti").count()
     if without_readings:
         log.warning("%s chosen encounters have no reading yet", without_readings)
@@ -255,7 +242,7 @@ class CaptureRun:
 
 
 def apply_captures(spark: SparkSession, census: DataFrame, manifest: DataFrame, store: VersionedTable,
-                   history: DataFrame | None = None, expected: dict[int, int] | None = None) -> list[CaptureRun]:
+                   history: DataFrame | None = None, source: DataFrame | None = None) -> list[CaptureRun]:
     """Apply every complete capture not yet applied, in increasing snapshot_id.
 
     Each capture is one live run over that capture's admitted rows and sees
@@ -264,19 +251,19 @@ def apply_captures(spark: SparkSession, census: DataFrame, manifest: DataFrame,
     Captures at or below the store's last applied id are skipped, so a replay
     after a restart applies nothing twice. ``history`` seeds an empty store.
 
-    With ``expected`` (the rows of each capture at the source), captures wait for
+    With ``source``, the table that ``census`` is landed from, captures wait for
     their rows: at the first one that isn't whole in ``census`` yet, the run stops,
-    and a later run goes on from there.
+    and a later run goes on from there. Only captures that are due are counted.
     """
     runs = []
     for snapshot_id in applicable_captures(manifest):
         last = store.last_snapshot_id()
         if last is not None and snapshot_id <= last:
             continue
-        if expected is not None:
-            arrived = census.where(F.col("snapshot_id") == snapshot_id).count()
-            if not arrived or arrived != expected.get(snapshot_id, 0):
-                log.warning("capture %s waits: %s of %s rows have arrived", snapshot_id, arrived, expected.get(snapshot_id, 0))
+        if source is not None:
+            arrived, expected = (df.where(F.col("snapshot_id") == snapshot_id).count() for df in (census, source))
+            if not arrived or arrived != expected:
+                log.warning("capture %s waits: %s of %s rows have arrived", snapshot_id, arrived, expected)
                 break
         admitted = cohort.filter_admitted(census.where(F.col("snapshot_id") == snapshot_id))
         census_rows = admitted.count()

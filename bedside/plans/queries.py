@@ -18,7 +18,7 @@ from bedside.functions.documents import note_values as note_value_list
 from bedside.functions.documents import order_texts as order_text_list
 from bedside.functions.fields import Fields
 from bedside.operators import census as census_ops
-from bedside.operators import cohort, features, history_stats, vitals
+from bedside.operators import cohort, features, history_stats, rates, vitals
 from bedside.operators.exports import export_flags, export_vitals
 from bedside.operators.replay import growth_by_unit
 from bedside.operators.replay import run_counts as replay_counts
@@ -29,7 +29,7 @@ from bedside.schemas import FLAG_COLUMNS, HISTORY_COLUMNS
 from bedside.session import configure, read_table, table_path, work_dir
 from bedside.sources.csv_export import read_csv_text, write_csv
 from bedside.sources.documents import allowed_fields
-from bedside.sources.exports import land, parse_lines, quarantine, upsert
+from bedside.sources.exports import parse_lines, quarantine, upsert, write_landed
 from bedside.sources.history import read_history
 from bedside.sources.roster import read_roster
 from bedside.sources.store import VersionedTable
@@ -502,12 +502,14 @@ def export_quarantine(spark, root):
 
 
 def land_patient_exports(spark, root):
-    return _written(spark, land(parse_lines(_export_lines(spark, root))), "landed-exports")
+    """The documents of the export feed; invalid lines are written beside them, with a reason."""
+    landed, _ = write_landed(parse_lines(_export_lines(spark, root)), f"{work_dir(spark, 'landed-exports')}/table")
+    return landed
 
 
 def upsert_patient_exports(spark, root):
     store = VersionedTable(spark, work_dir(spark, "landed-patients"))
-    store.publish(upsert(store.read(), land(parse_lines(_export_lines(spark, root)))))
+    store.publish(upsert(store.read(), land_patient_exports(spark, root)))
     return store.read()
 
 
@@ -521,9 +523,36 @@ def hourly_vitals(spark, root):
     return history_stats.hourly_vitals(_history(spark, root))
 
 
+def fast_breathing_episodes(spark, root):
+    """When each patient breathed fast, for how long, and the peak."""
+    return rates.fast_breathing_episodes(_history(spark, root))
+
+
+def blood_gas_training_table(spark, root):
+    """Blood gas outcomes with the rates known before them, for predicting acidosis."""
+    table = rates.blood_gas_training_table(_patients(spark, root), _history(spark, root), features.ABG_RULE.bounds)
+    return _written(spark, table, "blood-gas-training")
+
+
+def respiratory_order_response(spark, root):
+    """Respiratory rates before and after each kind of respiratory order."""
+    return rates.respiratory_order_response(_patients(spark, root), _history(spark, root), features.ORDER_RULE.keywords)
+
+
+def length_of_stay_curve(spark, root):
+    """How many patients of each hospital are still in intensive care after a given time."""
+    return rates.length_of_stay_curve(_patients(spark, root))
+
+
+def unit_rate_percentiles(spark, root):
+    """Monthly rate percentiles per unit, read from stored daily summaries."""
+    summaries = _written(spark, rates.daily_rate_summaries(_history(spark, root)), "daily-rates")
+    return rates.rate_percentiles(summaries, F.trunc("day", "month").alias("month"))
+
+
 def export_features(spark, root):
     store = VersionedTable(spark, work_dir(spark, "landed-patients"))
-    store.publish(upsert(None, land(parse_lines(_export_lines(spark, root)))))
+    store.publish(upsert(None, land_patient_exports(spark, root)))
     return export_flags(store.read())
 
 

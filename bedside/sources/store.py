@@ -11,11 +11,6 @@ sees a partly written version, a failed write leaves the previous version
 current, and the version being read is never overwritten (overwriting a path
 that the same plan reads would fail and leave it empty).
 
-A version can also be published in segments: rows that will never change
-again (a closed segment) are written once and later versions list them in a
-small ``_SEGMENTS.json`` manifest instead of copying them, so a version only
-rewrites the rows that can still change. Readers see one table either way.
-
 A version can record the last census capture applied to it. A publish that
 does not name one (for example a manual edit) keeps the previous version's
 capture id, so a replay after a restart can skip captures already applied.
@@ -26,28 +21,16 @@ works on any Hadoop-compatible URI. It assumes a single writer.
 
 from __future__ import annotations
 
-import json
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 MARKER = "_PUBLISHED"
-MANIFEST = "_SEGMENTS.json"
 _NAME = re.compile(r"^version=(\d+)(?:_snapshot=(-?\d+))?$")
 
 
-@dataclass(frozen=True)
-class Segment:
-    """A folder of Parquet files inside some version, read with that version as base path."""
-    path: str
-    base: str
-    rows: int
-    closed: bool
-
-
 @dataclass(frozen=True)
 class Version:
     sequence: int
@@ -95,76 +78,11 @@ class VersionedTable:
         current = self.current()
         return current.snapshot_id if current else None
 
-    # -- manifests ----------------------------------------------------------
-    def _write_text(self, path: str, text: str) -> None:
-        jvm, _, fs = self._fs()
-        out = fs.create(jvm.org.apache.hadoop.fs.Path(path), False)
-        try:
-            out.write(bytearray(text.encode("utf-8")))
-        finally:
-            out.close()
-
-    def _read_text(self, path: str) -> str | None:
-        jvm, _, fs = self._fs()
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        if not fs.exists(p):
-            return None
-        stream = fs.open(p)
-        try:
-            return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-        finally:
-            stream.close()
-
-    def _manifest(self, version: Version) -> tuple[list[str], str, list[Segment]] | None:
-        text = self._read_text(f"{version.path}/{MANIFEST}")
-        if text is None:
-            return None
-        data = json.loads(text)
-        return data["columns"], data["split"], [Segment(**seg) for seg in data["segments"]]
-
-    def closed_segments(self) -> list[Segment] | None:
-        """Closed segments of the current version, or None when it is not segmented."""
-        current = self.current()
-        manifest = self._manifest(current) if current else None
-        return [seg for seg in manifest[2] if seg.closed] if manifest else None
-
     # -- reading and publishing -----------------------------------------
-    def _read_segments(self, columns: list[str], split: str, segments: list[Segment]) -> DataFrame:
-        """One scan per split value: all closed folders are read together, whatever their number."""
-        by_value: dict[object, list[str]] = {}
-        plain: list[str] = []
-        for seg in segments:
-            name = seg.path.rstrip("/").rsplit("/", 1)[-1]
-            if name == f"{split}=true":
-                by_value.setdefault(True, []).append(seg.path)
-            elif name == f"{split}=false":
-                by_value.setdefault(False, []).append(seg.path)
-            elif name.startswith(f"{split}="):
-                by_value.setdefault(None, []).append(seg.path)
-            else:
-                plain.append(seg.path)
-        parts = [self.spark.read.parquet(*paths).withColumn(split, F.lit(value).cast("boolean")).select(*columns)
-                 for value, paths in by_value.items()]
-        parts += [self.spark.read.parquet(path).select(*columns) for path in plain]
-        out = parts[0]
-        for part in parts[1:]:
-            out = out.unionByName(part)
-        return out
-
-    def read(self, open_only: bool = False) -> DataFrame | None:
-        """The current version (or only its open segments), or None when the store is empty."""
+    def read(self) -> DataFrame | None:
+        """The current version, or None when the store is empty."""
         current = self.current()
-        if current is None:
-            return None
-        manifest = self._manifest(current)
-        if manifest is None:
-            df = self.spark.read.parquet(current.path)
-            return df.limit(0) if open_only else df
-        columns, split, segments = manifest
-        chosen = [seg for seg in segments if not (open_only and seg.closed)]
-        if not chosen:
-            return self._read_segments(columns, split, segments[:1]).limit(0)
-        return self._read_segments(columns, split, chosen)
+        return self.spark.read.parquet(current.path) if current else None
 
     def _next_version(self, snapshot_id: int | None) -> tuple[int, int | None, str]:
         existing = self.versions()
@@ -194,36 +112,3 @@ class VersionedTable:
             write(df, path)
         self._mark(path)
         return Version(sequence, snapshot_id, path, True)
-
-    def publish_segmented(self, changed: DataFrame, closed_column: str, keep: list[Segment],
-                          snapshot_id: int | None = None) -> tuple[Version, int, int]:
-        """Publish ``changed`` plus the kept closed segments as the next version.
-
-        ``changed`` is written once, split by the boolean ``closed_column``:
-        rows where it is true form a new closed segment, the others the open
-        segment. Returns the version and the rows written as open and closed.
-        """
-        sequence, snapshot_id, path = self._next_version(snapshot_id)
-        columns = changed.columns
-        observed = Observation(f"segments_{sequence}")
-        counted = changed.observe(observed, F.count_if(F.col(closed_column)).alias("closed"),
-                                  F.count_if(~F.coalesce(F.col(closed_column), F.lit(False))).alias("open"))
-        counted.write.mode("errorifexists").partitionBy(closed_column).parquet(path)
-        metrics = observed.get
-        written_open, written_closed = int(metrics["open"]), int(metrics["closed"])
-        jvm, _, fs = self._fs()
-        segments = list(keep)
-        for status in fs.listStatus(jvm.org.apache.hadoop.fs.Path(path)):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith(closed_column + "="):
-                closed = name == f"{closed_column}=true"
-                rows = written_closed if closed else written_open
-                segments.append(Segment(status.getPath().toString(), path, rows, closed))
-        if not segments:
-            empty = f"{path}/empty"
-            changed.limit(0).write.parquet(empty)
-            segments.append(Segment(empty, empty, 0, False))
-        manifest = {"columns": columns, "split": closed_column, "segments": [seg.__dict__ for seg in segments]}
-        self._write_text(f"{path}/{MANIFEST}", json.dumps(manifest))
-        self._mark(path)
-        return Version(sequence, snapshot_id, path, True), written_open, written_closed

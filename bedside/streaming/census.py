@@ -54,10 +54,7 @@ def stream_census_vitals(
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         landing.write(batch, batch_id)
-        expected = None
-        if read_census is not None:
-            expected = {row.snapshot_id: row["count"] for row in read_census().groupBy("snapshot_id").count().collect()}
-        apply_captures(spark, landing.read(schema), read_manifest(), store, history, expected)
+        apply_captures(spark, landing.read(schema), read_manifest(), store, history, read_census and read_census())
 
     writer = (census_stream.writeStream.foreachBatch(apply_batch)
               .option("checkpointLocation", f"{work_dir}/checkpoint"))

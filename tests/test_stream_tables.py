@@ -54,17 +54,3 @@ def test_captures_wait_for_rows_that_arrive_late_or_in_pieces(spark, data_dir, s
     census.where(late).coalesce(1).write.parquet(f"{feed}/c")
     run()
     assert same_rows(read_history(spark, store), jobs.replay_census(census, manifest, history).history.select(*history.columns))
-
-
-def test_compaction_keeps_every_row(spark, data_dir, scratch):
-    root = data_dir / "sf0.001"
-    history = read_history(spark, str(root / "vitals_history.parquet"))
-    store = VersionedTable(spark, f"{scratch}/store")
-    patients = spark.read.parquet(str(root / "patients.parquet"))
-    jobs.update_history(spark, extract_vitals(patients.where("isCurrentlyAdmitted")), store, history)
-    jobs.update_history(spark, extract_vitals(patients.limit(0)), store)
-    before = read_history(spark, store)
-    assert jobs.compact_history(spark, store) is not None
-    assert len(store.closed_segments()) == 1
-    assert same_rows(read_history(spark, store), before)
-    assert jobs.compact_history(spark, VersionedTable(spark, f"{scratch}/none")) is None
