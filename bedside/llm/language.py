@@ -1,52 +1,56 @@
 """Identify the language of texts by cross-parsing against labelled samples.
 
 The labelled sample of each language is held as a suffix automaton, which tells in one walk how
-far a text can go on with words or parts of words known from that sample. A text is cut into
+far a text can go on with what is known from that sample, across words too. A text is cut into
 phrases, each the longest match from where the last one ended. The better a sample fits, the
 longer the matches: the language that needs the fewest phrases for each letter wins.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Sequence
 from functools import lru_cache
-from itertools import chain
 
-import numpy as np
 from pyspark.sql import DataFrame, functions as F
 
 from bedside.llm.tables import map_texts
 
-#: Letters of sample text for each language, and from one document at most.
-SAMPLE_CHARS = 60_000
+#: Characters of sample text for each language, from one document, and for all languages together. With more
+#: languages each gets a smaller sample, so that their automata fit into a worker's memory.
+SAMPLE_CHARS = 30_000
 PIECE_CHARS = 1_000
-#: Languages with the most texts that are learned at most.
-MAX_LANGUAGES = 200
+ALL_SAMPLE_CHARS = 600_000
 #: Language of texts without letters.
 UNDETERMINED = "und"
-#: Words whose phrases a worker remembers.
-REMEMBERED = 300_000
+#: Characters that are parsed before phrases are compared with those of the best language so far.
+STRETCH = 300
 
 _LETTERS = re.compile(r"[^\W\d_]+")
 
 
+def letters(text: str) -> str:
+    """The words of a text in lower case, with a space around each."""
+    return " ".join(["", *_LETTERS.findall(text.lower()), ""])
+
+
 def sample_languages(labelled: DataFrame, sample_chars: int = SAMPLE_CHARS, piece_chars: int = PIECE_CHARS) -> dict[str, str]:
     """Draw a bounded sample of text for each language from ``labelled`` (``text``, ``lang``).
 
     Rows without text or language are left out. Each distinct text counts once, and hashes of the
-    texts decide which are drawn, so runs agree. At most ``sample_chars`` characters of each of the
-    ``MAX_LANGUAGES`` most frequent languages reach the driver.
+    texts decide which are drawn, so runs agree. At most ``sample_chars`` characters of each language reach the
+    driver, and ``ALL_SAMPLE_CHARS`` together. Every language is learned.
     """
     texts = labelled.where("text is not null and lang is not null").select("lang", F.xxhash64("text").alias("hash"), F.substring("text", 1, piece_chars).alias("piece"))
     counts = texts.groupBy("lang").agg(F.approx_count_distinct("hash").alias("n"), F.avg(F.length("piece")).alias("chars"))
-    counts = counts.orderBy(F.desc("n"), "lang").limit(MAX_LANGUAGES).collect()
-    drawn = F.lit(False)
-    for row in counts:
-        share = min(1.0, 2 * sample_chars / max(1.0, row.n * row.chars))
-        drawn = drawn | ((F.col("lang") == row.lang) & (F.pmod("hash", F.lit(2**30)) <= int(share * 2**30)))
+    # One row for each language.
+    sample_chars = max(1, min(sample_chars, ALL_SAMPLE_CHARS // max(1, counts.count())))
+    share = F.least(F.lit(1.0), 2 * sample_chars / F.greatest(F.lit(1.0), F.col("n") * F.col("chars")))
+    shares = counts.select(F.col("lang").alias("_lang"), F.floor(share * 2**30).alias("_upto"))
+    drawn = texts.join(F.broadcast(shares), F.col("lang") == F.col("_lang")).where(F.pmod("hash", F.lit(2**30)) <= F.col("_upto"))
     samples: dict[str, str] = {}
-    for row in sorted(texts.where(drawn).distinct().collect(), key=lambda r: (r.lang, r.hash)):
+    for row in sorted(drawn.select(*texts.columns).distinct().collect(), key=lambda r: (r.lang, r.hash)):
         sample = samples.get(row.lang, "")
         if len(sample) < sample_chars:
             samples[row.lang] = f"{sample} {row.piece}"[:sample_chars]
@@ -90,9 +94,12 @@ def suffix_automaton(text: str) -> dict:
     return start
 
 
-def count_phrases(start: dict, text: str) -> int:
-    """Into how many longest matches the text falls; an unknown character is a phrase of its own."""
-    phrases, state = 1, start
+def walk(start: dict, state: dict, text: str) -> tuple[int, dict]:
+    """Go on from ``state`` with longest matches: how many new ones start in the text, and the state at its end.
+
+    An unknown character is a match of its own.
+    """
+    phrases = 0
     for char in text:
         following = state.get(char)
         if following is None:
@@ -100,36 +107,36 @@ def count_phrases(start: dict, text: str) -> int:
             following = start.get(char, start)
             phrases += following is start
         state = following
-    return phrases - (state is start)
+    return phrases, state
 
 
-class Parser(dict):
-    """Phrase counts of words, remembered by word; the rows of ``counts`` belong to words."""
+class Parser:
+    """Parses whole texts with the automaton of each language."""
 
     def __init__(self, samples: dict[str, str]) -> None:
-        super().__init__()
-        self.languages = sorted(samples)
-        self.automata = [suffix_automaton(" ".join(["", *_LETTERS.findall(samples[k].lower()), ""])) for k in self.languages]
-        self.counts = np.zeros((REMEMBERED, len(self.languages)), dtype=np.int32)
-
-    def __missing__(self, word: str) -> int:
-        row = self[word] = len(self)
-        if row == len(self.counts):
-            self.counts = np.concatenate([self.counts, np.zeros_like(self.counts)])
-        self.counts[row] = [count_phrases(start, f" {word} ") for start in self.automata]
-        return row
+        self.automata = {lang: suffix_automaton(letters(samples[lang])) for lang in sorted(samples)}
+
+    def count_phrases(self, lang: str, text: str, most: float = math.inf) -> int:
+        """Into how many longest matches of the language's sample the text falls; counting may end above ``most``."""
+        start = state = self.automata[lang]
+        phrases = 1
+        for begin in range(0, len(text), STRETCH):
+            begun, state = walk(start, state, text[begin : begin + STRETCH])
+            phrases += begun
+            if phrases > most + 1:
+                break
+        return phrases - (state is start)
 
     def identify(self, text: str) -> tuple[str, float]:
-        words = _LETTERS.findall(text.lower())
-        if not self.languages or not any(map(str.isalpha, chain.from_iterable(words))):
+        text = letters(text)
+        if not self.automata or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
-        if len(self) > REMEMBERED:
-            self.clear()
-        rows = np.fromiter(map(self.__getitem__, words), dtype=np.int64, count=len(words))
-        phrases = self.counts[rows].sum(axis=0)
-        best = int(phrases.argmin())
-        others = np.delete(phrases, best)
-        return self.languages[best], 1.0 - float(phrases[best] / others.min()) if len(others) else 1.0
+        # The likely language first: the others are given up once they need more phrases.
+        look = text[:STRETCH]
+        best = (math.inf, "")
+        for lang in sorted(self.automata, key=lambda lang: self.count_phrases(lang, look)):
+            best = min(best, (self.count_phrases(lang, text, best[0]), lang))
+        return best[1], 1.0 - best[0] / len(text)
 
 
 @lru_cache(maxsize=1)
@@ -140,10 +147,11 @@ def _parser(samples: tuple[tuple[str, str], ...]) -> Parser:
 def identify_languages(documents: DataFrame, samples: dict[str, str], keep: Sequence[str] | None = None) -> DataFrame:
     """Add ``lang_pred`` and ``score`` to each document from its whole text alone.
 
-    ``samples`` has the text learned for each language. ``score`` tells how far the next best
-    language is behind: 0 if it needs as many phrases, near 1 if it needs many more. Null texts and
+    ``samples`` has the text learned for each language. ``score`` tells how well the best one fits: near 0
+    if hardly two characters in a row are known from it, near 1 if phrases are long. Null texts and
     texts without a letter are ``und`` with score 0, and so is every text without any sample. Equal
-    phrase counts go to the first language by name.
+    phrase counts go to the first language by name. Rows that repeat are judged alike; long texts take
+    time in proportion to their length and the number of languages.
     """
     shared = documents.sparkSession.sparkContext.broadcast(tuple(sorted(samples.items())))
 

@@ -2,8 +2,8 @@
 
 A hash rolls over the lines of a document, and the text is cut before and after each window of
 lines whose hash is lower than those next to it. The boundaries depend on nearby lines alone, so
-a passage that moves from one document to another falls into the same chunks there. A chunk of two or more lines stays where it occurs first
-and is removed everywhere else. Chunks are matched by hash first; those whose hash repeats are
+a passage that moves from one document to another falls into the same chunks there. A chunk of two or more lines, or one that is a whole text, stays where it
+occurs first and is removed everywhere else. Chunks are matched by hash first; those whose hash repeats are
 then grouped by their whole text.
 """
 
@@ -23,7 +23,7 @@ def _after(values: str) -> Column:
 
 
 def _chunks(documents: DataFrame, window: int) -> DataFrame:
-    """One row per document with ``_chunks``: first line (from 1), number of lines and text of each chunk."""
+    """One row per document with ``_chunks``: first line (from 1), number of lines and text of each chunk, and whether it is the whole text."""
     lines = documents.withColumn("_lines", F.split(F.coalesce("text", F.lit("")), "\n"))
     hashed = lines.withColumn("_hashes", F.transform("_lines", lambda line: F.xxhash64(line)))
     for _ in range(window - 1):
@@ -45,7 +45,8 @@ def _chunks(documents: DataFrame, window: int) -> DataFrame:
 
     def chunk(r: Column) -> Column:
         text = F.array_join(F.slice("_lines", r["first"], r["n_lines"]), "\n")
-        return F.struct(r["first"].alias("first"), r["n_lines"].alias("n_lines"), text.alias("text"))
+        whole = (r["n_lines"] == F.size("_lines")).alias("whole")
+        return F.struct(r["first"].alias("first"), r["n_lines"].alias("n_lines"), text.alias("text"), whole)
 
     # Naming _lines twice keeps the optimizer from splitting the text again for every chunk.
     return ranges.withColumn("_chunks", F.when(F.size("_lines") > 0, F.transform("_ranges", chunk))).drop("_hashes", "_falls", "_all_ends", "_ends", "_ranges", "_lines")
@@ -56,13 +57,13 @@ def remove_repeated_chunks(documents: DataFrame, window: int = WINDOW) -> DataFr
 
     The first occurrence, by ``doc_id`` (null first) and line, stays. A document that loses all its
     lines gets an empty text. Null texts stay null, with no lines; an empty text is one empty
-    line. Single-line chunks are never removed. Rows with equal id and text are one document:
+    line. A chunk of one line is only removed where it is the whole text. Rows with equal id and text are one document:
     they keep or lose the same chunks.
     """
     keyed = documents.withColumn("_key", F.xxhash64("text"))
     chunked = _chunks(keyed.select("doc_id", "_key", "text").where("text is not null"), window)
     # An outer explode: the plain one has the optimizer work out all chunks a second time, to look for empty arrays.
-    chunks = chunked.select("doc_id", "_key", F.explode_outer("_chunks").alias("chunk")).where("chunk.n_lines > 1")
+    chunks = chunked.select("doc_id", "_key", F.explode_outer("_chunks").alias("chunk")).where("chunk.n_lines > 1 or chunk.whole and chunk.text != ''")
     chunks = chunks.select("doc_id", "_key", "chunk.first", "chunk.text", F.xxhash64("chunk.text").alias("hash"))
 
     repeated = chunks.groupBy("hash").agg(F.count("*").alias("times")).where("times > 1").select("hash")

@@ -119,6 +119,12 @@ def test_rows_that_repeat_keep_their_lines(spark):
     assert sorted((r.doc_id, r.n_removed_lines > 0) for r in remove_repeated_chunks(twice).collect()) == [(1, False), (1, False), (2, True)]
 
 
+def test_a_repeated_text_of_one_line_goes(spark):
+    table = spark.createDataFrame([(1, "one line"), (2, "one line"), (3, "one line\nand more"), (4, ""), (5, "")], "doc_id long, text string")
+    found = sorted((r.doc_id, r.text, r.n_removed_lines) for r in remove_repeated_chunks(table).collect())
+    assert found == [(1, "one line", 0), (2, "", 1), (3, "one line\nand more", 0), (4, "", 0), (5, "", 0)]
+
+
 @pytest.mark.parametrize("operator", [near_duplicates, remove_repeated_passages, remove_repeated_chunks])
 def test_empty_table(nothing, operator):
     assert operator(nothing).collect() == []
