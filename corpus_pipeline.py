@@ -6,30 +6,45 @@ the columns of ``documents``; the last one cuts them into the blocks of the mix.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from bedside.llm import decontamination, language, lines, mixture, queries, simhash
 from bedside.llm.tables import stored
 from bedside.session import read_table
 
 
+def _packed(documents: DataFrame) -> DataFrame:
+    """The documents with ``text`` and ``doc_id`` for an operator, and all other columns out of its way in ``_others``."""
+    others = F.struct(*[F.col(f"`{c}`") for c in documents.columns if c != "text"])
+    return documents.select("doc_id", "text", others.alias("_others"))
+
+
+def _unpacked(found: DataFrame, documents: DataFrame, **changed: Column) -> DataFrame:
+    """The columns of ``documents`` again, some of them ``changed``."""
+    columns = {c: F.col("text") if c == "text" else F.col(f"_others.`{c}`") for c in documents.columns} | changed
+    return found.select(*[column.alias(c) for c, column in columns.items()])
+
+
 def _with_text(documents: DataFrame) -> DataFrame:
     """Drop documents that have lost all their words, and bring ``n_chars`` up to date."""
-    left = documents.where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-    return left.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in documents.columns else left
+    # The generator has each text worked out once, not again for the filter and the count.
+    others = [F.col(f"`{c}`") for c in documents.columns if c != "text"]
+    left = documents.select(*others, F.explode_outer(F.array("text")).alias("text")).where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    counted = left.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in documents.columns else left
+    return counted.select(*[F.col(f"`{c}`") for c in documents.columns])
 
 
 def identify_language(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in no language, and put the identified one where ``lang`` is missing."""
+    """Drop documents in no language, null and blank texts among them, and put the identified one where ``lang`` is missing."""
     samples = language.sample_languages(documents.where(~queries.held_out()))
-    found = language.identify_languages(documents, samples)
+    found = language.identify_languages(_packed(documents), samples)
     spoken = found.where(F.col("lang_pred") != language.UNDETERMINED)
-    return spoken.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*documents.columns)
+    return _unpacked(spoken, documents, lang=F.coalesce("_others.lang", "lang_pred"))
 
 
 def remove_repeated_lines(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Take out passages of several lines that an earlier document holds."""
-    return _with_text(lines.remove_repeated_chunks(documents)).select(*documents.columns)
+    """Take out passages of several lines that an earlier document holds; what is left without words goes."""
+    return _with_text(_unpacked(lines.remove_repeated_chunks(_packed(documents)), documents))
 
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
@@ -48,8 +63,8 @@ def drop_near_duplicates(spark: SparkSession, documents: DataFrame, folder: str)
 
 def drop_contaminated(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
-    found = decontamination.find_contamination(documents, read_table(spark, folder, "benchmark"))
-    return found.where(~F.col("contaminated")).select(*documents.columns)
+    found = decontamination.find_contamination(_packed(documents), read_table(spark, folder, "benchmark"))
+    return _unpacked(found.where(~F.col("contaminated")), documents)
 
 
 def mix_sources(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
