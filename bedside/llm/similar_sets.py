@@ -33,10 +33,11 @@ TREES = 10
 #: Minwise tokens of a set.
 TOKENS = 64
 #: A node with more documents branches, up to ``MAX_DEPTH`` times.
-NODE_SIZE = 256
+NODE_SIZE = 64
 MAX_DEPTH = 4
-#: Pairs of a node that are looked at in one go.
+#: Pairs of a crowded node that are looked at in one go, and documents on each side of a block of them.
 NODE_PAIRS = 2**22
+CROWD_BLOCK = 512
 #: Documents on each side of a block of pairs, and pairs that are compared in one call of Python.
 BLOCK = 128
 PAIRS_PER_CALL = 5_000
@@ -151,7 +152,7 @@ def _texts(documents: DataFrame, sets: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def shared_counts(sets: Sequence[np.ndarray]) -> np.ndarray:
-    """How many shingles each two of the sets share, as a matrix."""
+    """How many shingles each two of the sets share, as a matrix; its diagonal has no meaning."""
     hashes = np.concatenate(sets)
     owner = np.repeat(np.arange(len(sets)), [len(found) for found in sets])
     _, number, times = np.unique(hashes, return_inverse=True, return_counts=True)
@@ -204,6 +205,45 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, documents: DataFrame, shingle_
     return stored(cut.groupBy("call").cogroup(texts.groupBy("to_call")).applyInArrow(compare, "a long, b long"), "similar-links")
 
 
+def _crowd_links(members: DataFrame, sets: DataFrame, documents: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
+    """Links between the documents of crowded nodes that ``ask`` and all others there.
+
+    Both sides are cut into blocks, and each two blocks are compared as a whole, so that no pair becomes
+    a row. Nodes of different trees with the same leader hold much the same documents and are joined. Of the
+    links in two blocks, only as many are returned as connect the same documents.
+    """
+    ship_package(members.sparkSession)
+    people = stored(members.groupBy("leader", "id").agg(F.bool_or("ask").alias("ask")), "similar-crowds")
+    sizes = people.groupBy("leader").agg(
+        F.ceil(F.count("*") / CROWD_BLOCK).alias("blocks"), F.ceil(F.count_if("ask") / CROWD_BLOCK).alias("asking")
+    )
+    placed = people.join(sizes.where("asking > 0"), "leader")
+
+    def side(blocks: str, others: str) -> Column:
+        own = F.pmod(F.xxhash64("id"), F.col(blocks))
+        cells = F.transform(F.sequence(F.lit(0).cast("long"), F.col(others) - 1), lambda k: F.struct(own.alias(blocks), k.alias(others)))
+        return F.explode(cells).alias("cell")
+
+    cells = placed.select("leader", "id", side("blocks", "asking"))
+    cells = cells.unionByName(placed.where("ask").select("leader", "id", side("asking", "blocks")).select("leader", "id", F.struct("cell.blocks", "cell.asking").alias("cell")))
+    cells = cells.select(F.xxhash64("leader", "cell.blocks", "cell.asking").alias("cell"), "id").distinct()
+    texts = cells.join(_texts(documents, sets, people.select("id").distinct()), "id").select("cell", "id", F.col("text").cast("binary"))
+
+    def compare(rows: pa.Table) -> pa.Table:
+        ids = rows["id"].to_numpy()
+        own = [shingles(text, shingle_words) for text in rows["text"].to_pylist()]
+        sizes = np.array([len(each) for each in own])
+        shared = shared_counts(own)
+        linked = 100 * shared >= min_percent * (sizes[:, None] + sizes[None, :] - shared)
+        np.fill_diagonal(linked, True)
+        low, last = ids, None
+        while last is None or (low != last).any():
+            last, low = low, np.where(linked, low[None, :], ids.max()).min(axis=1)
+        return pa.table({"a": low[low != ids], "b": ids[low != ids]})
+
+    return stored(texts.groupBy("cell").applyInArrow(compare, "a long, b long"), "similar-crowd-links")
+
+
 def _links(sets: DataFrame, documents: DataFrame, shingle_words: int, min_percent: int, trees: int, node_size: int) -> DataFrame:
     """Links that connect all sets which are linked by any pair in a leaf."""
     leaves = _leaves(sets, trees, node_size, min_percent)
@@ -226,15 +266,22 @@ def _links(sets: DataFrame, documents: DataFrame, shingle_words: int, min_percen
         members = stored(join_unevenly(grouped, stored(nodes, "similar-open-nodes"), "node", "n").join(facts, "id"), "similar-open")
         if members.isEmpty():
             return links
-        # The share of a node's outsiders that are compared now, the same ones in all trees; all of them in small nodes.
-        chance = F.pmod(F.xxhash64("id"), F.lit(2**20)) / 2**20
-        asking = members.where((F.col("root") != F.col("main")) & (F.col("id") != F.col("leader")) & (chance < pairs_at_once / F.col("open_pairs")))
+        small = members.where(F.col("n") <= node_size)
+        asking = small.where((F.col("root") != F.col("main")) & (F.col("id") != F.col("leader")))
         asking = asking.select("node", F.col("root").alias("_root"), F.col("facts").alias("a"))
-        others = members.where("id != leader").select("node", "root", "leader", F.col("facts").alias("b"))
+        others = small.where("id != leader").select("node", "root", "leader", F.col("facts").alias("b"))
         close = asking.join(others, "node").where((F.col("root") != F.col("_root")) & _may_link(min_percent))
         close = close.select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b"), "leader")
         links = links.unionByName(_confirmed(close, sets, documents, shingle_words, min_percent))
-        open_leaves = members.where(F.col("open_pairs") > pairs_at_once)
+
+        crowds = members.where(F.col("n") > node_size)
+        if crowds.isEmpty():
+            return links
+        # The share of a node's outsiders that are compared now, the same ones in all trees.
+        chance = F.pmod(F.xxhash64("id"), F.lit(2**20)) / 2**20
+        ask = (F.col("root") != F.col("main")) & (chance < pairs_at_once / F.col("open_pairs"))
+        links = links.unionByName(_crowd_links(crowds.withColumn("ask", ask), sets, documents, shingle_words, min_percent))
+        open_leaves = crowds.where(F.col("open_pairs") > pairs_at_once)
         if open_leaves.isEmpty():
             return links
         pairs_at_once *= 16
