@@ -1,13 +1,15 @@
 """Near duplicates, repeated passages and repeated lines against plain versions of the same rules."""
 
 import hashlib
+import random
+import struct
 
 import pytest
 import xxhash
 
 from bedside.llm import simhash
 from bedside.llm.components import connected_components
-from bedside.llm.lines import remove_repeated_chunks
+from bedside.llm.lines import CUTS, remove_repeated_chunks
 from bedside.llm.simhash import link_fingerprints, near_duplicates
 from bedside.llm.substrings import remove_repeated_passages
 
@@ -102,9 +104,50 @@ def test_repeated_lines(documents, rows):
     assert all(found[k].n_removed_lines >= 15 for k in (14, 24, 34, 44, 54))
 
 
-@pytest.mark.parametrize(("lines", "least"), [(6, 27), (20, 40)])
+def signed_hash(value, seed=42):
+    data = value.encode() if isinstance(value, str) else struct.pack("<q", value)
+    return struct.unpack("<q", xxhash.xxh64(data, seed & (2**64 - 1)).digest()[::-1])[0]
+
+
+def plain_chunks(lines):
+    """(first line from 0, end) of every chunk of two or more lines, or of the whole text."""
+    found = set()
+    for seed in range(CUTS):
+        cut = struct.pack("<i", seed)
+        own = [struct.unpack("<q", xxhash.xxh64(cut, signed_hash(signed_hash(line)) & (2**64 - 1)).digest()[::-1])[0] for line in lines]
+        rolled = [signed_hash(b, signed_hash(a)) for a, b in zip(own, own[1:])]
+        lowest = [k for k, low in enumerate(rolled) if (k == 0 or low < rolled[k - 1]) and low <= min(rolled[k + 1 : k + 2], default=low)]
+        ends = sorted({end for k in lowest for end in (k, k + 2) if 1 < end < len(lines) - 1} | {len(lines)})
+        ends = [end for end, following in zip(ends, [*ends[1:], None]) if following is None or following > end + 1]
+        found |= {(a, b) for a, b in zip([0, *ends], ends) if b - a > 1 or b - a == len(lines)}
+    return found
+
+
+def test_lines_that_go_are_those_of_chunks_seen_before(spark):
+    """Against a plain version, on made-up texts that share passages, repeat lines and equal each other."""
+    draw = random.Random(11)
+    passages = [[f"shared {k} {j}" for j in range(draw.randint(2, 12))] for k in range(20)]
+    texts = {}
+    for doc in range(150):
+        parts = [[f"own {doc} {part} {j}" for j in range(draw.randint(0, 5))] + draw.choice(passages) for part in range(draw.randint(1, 3))]
+        texts[doc] = "\n".join(line for part in parts for line in part)
+    texts |= {200: texts[3], 201: "\n".join(["same"] * 30), 202: "\n".join(["same"] * 9), 203: "", 204: "\n\n", 205: "\n\n"}
+    seen, want = set(), {}
+    for doc, text in texts.items():
+        lines, gone = text.split("\n"), set()
+        for a, b in sorted(plain_chunks(lines)) if text else ():
+            chunk = "\n".join(lines[a:b])
+            if (b - a, chunk) in seen:
+                gone.update(range(a, b))
+            seen.add((b - a, chunk))
+        want[doc] = ("\n".join(line for k, line in enumerate(lines) if k not in gone), len(gone))
+    table = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(4)
+    assert {r.doc_id: (r.text, r.n_removed_lines) for r in remove_repeated_chunks(table).collect()} == want
+
+
+@pytest.mark.parametrize(("lines", "least"), [(4, 34), (6, 39), (20, 40)])
 def test_passages_are_cut_alike_wherever_they_stand(spark, lines, least):
-    """Two of three passages of six lines have a chunk of their own, and all longer ones. The lines around them stay."""
+    """Nearly all short passages, and all longer ones, have a chunk of their own. The lines around them stay."""
     passages = ["\n".join(f"shared {k} {j}" for j in range(lines)) for k in range(40)]
     rows = [(100 * copy + k, f"before {copy} {k}\nand more {copy}\n{passage}\nafter {copy} {k}\nthe end {copy}") for copy in (0, 1) for k, passage in enumerate(passages)]
     found = {r.doc_id: r for r in remove_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
