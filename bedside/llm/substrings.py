@@ -21,6 +21,7 @@ import pyarrow as pa
 import xxhash
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.types import IntegralType
 
 from bedside.llm.tables import map_texts, ship_package, stored
 
@@ -167,11 +168,12 @@ def _estimated_repeats(windows: Windows, sketch: Broadcast, bits: int) -> np.nda
 def _placed(documents: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The given columns and ``text`` with ``_place``, a number of its own for each row, in order of ``doc_id``.
 
-    Ids that tell all rows apart are the numbers. Else rows are sorted by id, null last, and text, and
+    Whole numbers that tell all rows apart stay as they are. Else rows are sorted by id, null last, and text, and
     written with their numbers, so that every later reading finds the same ones.
     """
     selected = documents.select(*[F.col(f"`{c}`") for c in dict.fromkeys([*columns, "doc_id", "text"])])
-    if selected.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty():
+    whole = isinstance(selected.schema["doc_id"].dataType, IntegralType)
+    if whole and selected.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty():
         return selected.withColumn("_place", F.col("doc_id").cast("long"))
     # The row's first number spreads equal rows over the sorted parts.
     numbered = selected.withColumn("_place", F.monotonically_increasing_id())

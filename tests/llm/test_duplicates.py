@@ -123,6 +123,12 @@ def plain_chunks(lines):
     return found
 
 
+def test_repeated_passages_of_documents_with_text_ids(spark):
+    shared = " ".join(f"w{k}" for k in range(30))
+    table = spark.createDataFrame([("b", f"{shared} y"), ("a", f"x {shared}"), ("c/1", "else")], "doc_id string, text string")
+    assert {r.doc_id: r.n_removed for r in remove_repeated_passages(table).collect()} == {"a": 0, "b": 30, "c/1": 0}
+
+
 def test_lines_that_go_are_those_of_chunks_seen_before(spark):
     """Against a plain version, on made-up texts that share passages, repeat lines and equal each other."""
     draw = random.Random(11)
