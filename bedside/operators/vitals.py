@@ -73,9 +73,9 @@ def conform_history(df: DataFrame) -> DataFrame:
     return conform_columns(df, HISTORY_SCHEMA, HISTORY_FLAG_DEFAULTS)
 
 
-def vitals_as_numbers(history: DataFrame) -> DataFrame:
-    """HR and RR as doubles where the trimmed text is a plain number, else null."""
-    return history.select("cpmrn", "encounter", "vitalTimestamp",
+def vitals_as_numbers(history: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """HR and RR as doubles where the trimmed text is a plain number, else null. ``keep`` names columns to carry in front."""
+    return history.select(*keep, "cpmrn", "encounter", "vitalTimestamp",
                           parse_number(F.col("HR")).alias("hr"), parse_number(F.col("RR")).alias("rr"))
 
 

@@ -18,6 +18,8 @@ from bedside.operators.census import applicable_captures
 from bedside.operators.exports import export_vitals
 from bedside.operators.replay import Replay, replay_captures
 from bedside.operators.features import score
+from bedside.operators.release import released_patients, released_readings
+from bedside.operators.repair import damaged_stays, restore_numbers
 from bedside.operators.reshape import build_base
 from bedside.schemas import ENCOUNTER, FEATURE_COLUMNS, FEATURE_DEFAULT_TYPES, FLAG_COLUMNS, ROSTER_KEYS
 from bedside.sources.csv_export import write_csv, write_csv_table
@@ -221,6 +223,29 @@ def choose_for_experiment(spark: SparkSession, patients: DataFrame, roster: Data
     return without_readings
 
 
+@dataclass
+class RepairResult:
+    """Outcome of a repair; ``version`` is None when there was nothing to publish."""
+    rows_restored: int
+    rows_left: int
+    version: Version | None
+
+
+def repair_history_numbers(patients: DataFrame, store: VersionedTable, history: DataFrame | None = None) -> RepairResult:
+    """Restore patient numbers that lost their leading zeros and publish the repaired history as one version.
+
+    ``history`` defaults to the store's current version. Damaged rows without one clear match stay and are counted.
+    """
+    if history is None:
+        history = read_history(patients.sparkSession, store)
+    stays = _kept(damaged_stays(history, patients), "damaged-stays")
+    clear = F.col("restored").isNotNull()
+    rows = stays.agg(*[F.coalesce(F.sum(F.when(test, F.col("rows"))), F.lit(0)) for test in (clear, ~clear)]).first()
+    version = store.publish(restore_numbers(history, stays)) if rows[0] else None
+    log.info("patient numbers: %s rows restored, %s damaged rows left for lack of one clear match", *rows)
+    return RepairResult(*rows, version)
+
+
 def publish_history_csv(history: DataFrame, store: VersionedTable) -> Version:
     """Publish the history as header CSV, for tools that read nothing else.
 
@@ -229,6 +254,17 @@ def publish_history_csv(history: DataFrame, store: VersionedTable) -> Version:
     return store.publish(history, write=write_csv_table)
 
 
+# ---------------------------------------------------------------- research release
+
+def release_for_research(patients: DataFrame, history: DataFrame, secret: bytes, folder: str) -> None:
+    """Write the de-identified tables ``patients`` and ``readings`` into ``folder``, with the same pseudonyms.
+
+    The same ``secret`` gives the same pseudonyms in every release. It is neither stored nor logged.
+    """
+    released_patients(patients, secret).write.parquet(f"{folder}/patients")
+    released_readings(history, secret).write.parquet(f"{folder}/readings")
+
+
 # ---------------------------------------------------------------- census replay
 
 @dataclass

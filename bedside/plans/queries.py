@@ -10,6 +10,8 @@ they wrote, read back.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,6 +35,7 @@ from bedside.sources.exports import parse_lines, quarantine, upsert, write_lande
 from bedside.sources.history import read_history
 from bedside.sources.roster import read_roster
 from bedside.sources.store import VersionedTable
+from bedside.streaming.breathing import WARNING_SCHEMA, write_warnings
 from bedside.streaming.census import stream_census_vitals as start_census_stream
 from bedside.streaming.exports import stream_patient_exports as start_export_stream
 
@@ -404,6 +407,21 @@ def publish_history_csv(spark, root):
     return read_history(spark, store, fmt="csv")
 
 
+def repair_history_numbers(spark, root):
+    """The history with patient numbers restored that lost their leading zeros."""
+    store = VersionedTable(spark, work_dir(spark, "history-store"))
+    history = _history(spark, root)
+    jobs.repair_history_numbers(_patients(spark, root), store, history)
+    return jobs.current_history(spark, store, history)
+
+
+def research_release(spark, root, secret: bytes | None = None):
+    """The patient table of a de-identified release; without a secret, nobody can link it to another release."""
+    folder = work_dir(spark, "research-release")
+    jobs.release_for_research(_patients(spark, root), _history(spark, root), secret or secrets.token_bytes(32), folder)
+    return spark.read.parquet(f"{folder}/patients")
+
+
 def study_arm_report(spark, root):
     """Distress flags and mean heart and respiratory rates of the roster's study arms."""
     return history_stats.study_arm_report(roster_feature_job(spark, root), _patients(spark, root), _history(spark, root))
@@ -495,6 +513,14 @@ def stream_census_vitals(spark, root):
     return jobs.current_history(spark, store, history)
 
 
+def stream_breathing_warnings(spark, root):
+    """Warnings about breathing that became fast within hours, written while the census streams in."""
+    stream = _table_stream(spark, root, "census_snapshots", _census(spark, root).schema)
+    folder = work_dir(spark, "breathing-warnings")
+    write_warnings(stream, folder).awaitTermination()
+    return spark.read.schema(WARNING_SCHEMA).parquet(f"{folder}/warnings")
+
+
 # ---------------------------------------------------------------- export feed
 
 def export_quarantine(spark, root):
