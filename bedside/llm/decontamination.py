@@ -9,10 +9,13 @@ compared word by word.
 
 from __future__ import annotations
 
+from array import array
+from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
-from dataclasses import dataclass, field
 from functools import lru_cache
+from itertools import accumulate
 
+import numpy as np
 from pyspark.sql import DataFrame, functions as F
 
 from bedside.llm.tables import map_texts, stored, without
@@ -32,48 +35,79 @@ def split_words(text: bytes | None) -> list[bytes]:
     return text.translate(_WORD_BYTES).split() if text else []
 
 
-@dataclass
 class Patterns:
-    """Patterns of one length with their shift table and suffix buckets."""
+    """Patterns of one length: a shift table and buckets, both reached by the hash of a block of words.
 
-    length: int
-    block: int
-    shift: dict[tuple, int] = field(default_factory=dict)
-    buckets: dict[tuple, dict[tuple, set]] = field(default_factory=dict)
+    The benchmark text itself is kept once. Patterns are only places in it, so a pattern takes a few
+    bytes, not a copy of its words. Blocks with the same hash share the smaller shift, which is safe.
+    """
 
-    def add(self, words: tuple, item: str | None) -> None:
-        for end in range(self.block, self.length + 1):
-            key = words[end - self.block : end]
-            self.shift[key] = min(self.shift.get(key, self.length), self.length - end)
-        self.buckets.setdefault(words[-self.block :], {}).setdefault(words, set()).add(item)
+    def __init__(self, length: int, items: Sequence[tuple[str | None, bytes]]):
+        """``items`` have ``length`` words or more each, in lower case with one space between them."""
+        self.length, self.block = length, min(BLOCK, length)
+        self.skip = min(length - self.block + 1, 255)
+        self.names = [name for name, _ in items]
+        self.text = b"\n".join(text for _, text in items) + b"\n"
+        self.item_starts = array("q", accumulate((len(text) + 1 for _, text in items[:-1]), initial=0))
+        n_words = self.text.count(b" ") + len(items)
+        self.mask = (1 << (8 * n_words).bit_length()) - 1
+        self.shift = bytearray([self.skip]) * (self.mask + 1)
+        suffixes, starts = array("q"), array("q")
+        for item_start, (_, text) in zip(self.item_starts, items, strict=True):
+            self._add(text.split(), item_start, suffixes, starts)
+        order = np.argsort(np.frombuffer(suffixes, np.int64), kind="stable")
+        self.suffixes, self.starts = (array("q", np.frombuffer(column, np.int64)[order].tobytes()) for column in (suffixes, starts))
+        # Copies of a document ask for the same passages.
+        self.items_with = lru_cache(maxsize=10_000)(self._items_with)
+
+    def _add(self, words: list[bytes], at: int, suffixes: array, starts: array) -> None:
+        """File every pattern of an item under its last block."""
+        ahead = self.length - self.block
+        word_starts = accumulate((len(word) + 1 for word in words), initial=at)
+        for k in range(len(words) - self.block + 1):
+            key = hash(tuple(words[k : k + self.block]))
+            slot = key & self.mask
+            # Only the first blocks of an item are not the end of a pattern.
+            self.shift[slot] = min(self.shift[slot], max(ahead - k, 0))
+            if k >= ahead:
+                suffixes.append(key)
+                starts.append(next(word_starts))
+
+    def _items_with(self, bucket: int, passage: bytes) -> frozenset:
+        """The items that hold a passage, after comparing it with each pattern of the bucket that starts there."""
+        found, k, suffix = set(), bucket, self.suffixes[bucket]
+        while k < len(self.suffixes) and self.suffixes[k] == suffix:
+            start = self.starts[k]
+            end = start + len(passage)
+            if self.text[start:end] == passage and self.text[end] in b" \n":
+                found.add(self.names[bisect_right(self.item_starts, start) - 1])
+            k += 1
+        return frozenset(found)
 
     def search(self, words: list[bytes], hit: bytearray, items: set) -> None:
-        length, block, shift = self.length, self.block, self.shift.get
-        skip, end, last = length - block + 1, length, len(words)
+        length, block, shift, mask, suffixes = self.length, self.block, self.shift, self.mask, self.suffixes
+        end, last = length, len(words)
         while end <= last:
-            suffix = tuple(words[end - block : end])
-            step = shift(suffix, skip)
+            suffix = hash(tuple(words[end - block : end]))
+            step = shift[suffix & mask]
             if step:
                 end += step
                 continue
-            found = self.buckets[suffix].get(tuple(words[end - length : end]))
-            if found:
+            bucket = bisect_left(suffixes, suffix)
+            if bucket < len(suffixes) and suffixes[bucket] == suffix and (found := self.items_with(bucket, b" ".join(words[end - length : end]))):
                 hit[end - length : end] = b"\1" * length
                 items |= found
             end += 1
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _compiled(items: tuple[tuple[str | None, bytes], ...], window: int) -> list[Patterns]:
-    by_length: dict[int, Patterns] = {}
+    by_length: dict[int, list] = {}
     for item, text in items:
-        words = tuple(split_words(text))
-        length = min(window, len(words))
-        if length:
-            patterns = by_length.setdefault(length, Patterns(length, min(BLOCK, length)))
-            for start in range(len(words) - length + 1):
-                patterns.add(words[start : start + length], item)
-    return list(by_length.values())
+        words = split_words(text)
+        if words:
+            by_length.setdefault(min(window, len(words)), []).append((item, b" ".join(words)))
+    return [Patterns(length, group) for length, group in by_length.items()]
 
 
 def find_contamination(
