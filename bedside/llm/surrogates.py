@@ -24,17 +24,26 @@ from bedside.llm.tables import map_texts
 ROUNDS = 6
 DIGITS = "0123456789"
 #: Letters that stand in for each other, by script. Letters in none of these stay as they are.
-ALPHABETS = (DIGITS, "abcdefghijklmnopqrstuvwxyz", "àáâãäåæçèéêëìíîïñòóôõöøùúûüý", "абвгдежзийклмнопрстуфхцчшщъыьэюя", "αβγδεζηθικλμνξοπρστυφχψω")
+ALPHABETS = (
+    DIGITS, "abcdefghijklmnopqrstuvwxyz", "àáâãäåæçèéêëìíîïñòóôõöøùúûüý", "āăąćčďđēęěğīłńňőřśşšťūůűźżž", "абвгдежзийклмнопрстуфхцчшщъыьэюя",
+    "αβγδεζηθικλμνξοπρστυφχψω", "ابتثجحخدذرزسشصضطظعغفقكلمنهوي",
+    # Chinese characters, Korean syllables, Hiragana and Katakana.
+    *("".join(map(chr, range(first, last + 1))) for first, last in ((0x4E00, 0x9FA5), (0xAC00, 0xD7A3), (0x3042, 0x3093), (0x30A2, 0x30F3))),
+)
 _PLACE = {char: (alphabet, k) for alphabet in ALPHABETS for k, char in enumerate(alphabet)}
 
 #: Given names by gender, for each script.
 GIVEN_NAMES = {
     "f": (
-        "anna clara elena emma eva hannah ines isabel julia laura lucia maria marie martha nina olivia rosa sarah sofia teresa".split(),
+        "aisha amina ana anaïs anna astrid camille carmen chiara chloé clara elena elizabeth emily emma eva fatima giulia hannah ines ingrid isabel "
+        "jennifer jessica julia katarzyna lakshmi laura lucia lucía léa maria maría marie martha mary mei michelle ngozi nicole nina olivia patricia "
+        "priya rosa sarah sofia sofía sunita susan teresa yuki zoe zoë zsófia".split(),
         "анна вера галина елена ирина мария нина ольга светлана татьяна".split(),
     ),
     "m": (
-        "adam carlos daniel david felix henry hugo jacob james john jonas karl louis lucas martin oscar paul peter robert thomas".split(),
+        "adam ahmed ali andrzej antonio arjun björn carlos charles daniel david diego felix francisco giovanni hans hassan henry hiroshi hugo ibrahim "
+        "jacob james jean john jonas jorge joseph josé juan jürgen karl kofi louis lucas luis martin mehmet michael miguel mohamed mohammed muhammad "
+        "omar oscar pablo paul pedro peter pierre rahul ravi richard robert stefan søren thomas tomasz wei william yusuf".split(),
         "александр андрей борис виктор дмитрий иван николай олег павел сергей".split(),
     ),
 }
@@ -75,6 +84,10 @@ _PHONE = rf"""
 PATTERNS = {
     "email": re.compile(r"(?<![\w.+-])[\w.+-]+@(?:[\w-]+\.)+[^\W\d_]{2,}"),
     "ipv4": re.compile(r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)", re.A),
+    # Eight groups, or fewer around a double colon with a digit somewhere.
+    "ipv6": re.compile(
+        r"(?<![\w:.])(?:(?:[\da-f]{1,4}:){7}[\da-f]{1,4}|(?=[a-f:]*\d)(?!(?:[\da-f]*:){8})(?:[\da-f]{1,4}(?::[\da-f]{1,4})*)?::(?:[\da-f]{1,4}(?::[\da-f]{1,4})*)?)(?![\w:])",
+        re.A | re.I),
     # After a plus sign, up to 15 digits are a phone number.
     "card": re.compile(r"(?<![\w.-])(?:(?<!\+)\d(?:[ -]?\d){12,18}|(?<=\+)\d(?:[ -]?\d){15,18})(?![\w-])", re.A),
     "phone": re.compile(_PHONE, re.A | re.X),
@@ -149,6 +162,12 @@ def _ipv4(text: str, key: bytes) -> str:
     return ".".join(map(str, permute([int(part) for part in text.split(".")], [256] * 4, key)))
 
 
+def _ipv6(text: str, key: bytes) -> str:
+    """Groups keep their lengths."""
+    new = iter(permute([int(char, 16) for char in text if char != ":"], [16] * (len(text) - text.count(":")), key))
+    return "".join(char if char == ":" else f"{next(new):{'X' if char.isupper() else 'x'}}" for char in text)
+
+
 @lru_cache(maxsize=16)
 def _name_order(names: tuple[str, ...], key: bytes) -> dict[str, str]:
     shuffled = sorted(names, key=lambda name: hashlib.sha256(key + name.encode()).digest())
@@ -164,7 +183,7 @@ def _name(word: str, key: bytes) -> str:
     return new.upper() if word.isupper() else new.capitalize() if word[0].isupper() else new
 
 
-_SURROGATES = {"email": _email, "ipv4": _ipv4, "card": _card, "phone": _phone, "name": _name}
+_SURROGATES = {"email": _email, "ipv4": _ipv4, "ipv6": _ipv6, "card": _card, "phone": _phone, "name": _name}
 
 
 def _name_parts(text: str) -> set[str]:
@@ -173,7 +192,10 @@ def _name_parts(text: str) -> set[str]:
     for match in chain(_TITLE.finditer(text), _GIVEN.finditer(text)):
         if match.start() and text[match.start() - 1].isalnum():
             continue
-        words = list(takewhile(lambda word: word[0].isupper(), re.split(r"[ -]", match["name"].lstrip(" -"))))
+        words = re.split(r"[ -]", match["name"].lstrip(" -"))
+        # Without capitals, nothing tells where a name of several words ends.
+        caseless = match.re is _TITLE and words[0].upper() == words[0].lower()
+        words = words[:1] if caseless else list(takewhile(lambda word: word[0].isupper(), words))
         if words and match.re is _GIVEN:
             words.append(match["given"])
         parts.update(words, map(str.upper, words))
@@ -186,8 +208,10 @@ def find_entities(text: str) -> list[tuple[int, int, str]]:
     Parts of a name found after a title or with a listed given name count wherever the text repeats them.
     """
     patterns = {"email": PATTERNS["email"]} if "@" in text else {}
+    if ":" in text:
+        patterns["ipv6"] = PATTERNS["ipv6"]
     if _LONG_NUMBER.search(text):
-        patterns |= {kind: pattern for kind, pattern in PATTERNS.items() if kind != "email"}
+        patterns |= {kind: PATTERNS[kind] for kind in ("ipv4", "card", "phone")}
     if names := _name_parts(text):
         patterns["name"] = re.compile(rf"(?<!\w)(?:{'|'.join(sorted(map(re.escape, names), key=len, reverse=True))})(?!\w)")
     found: list[tuple[int, int, str]] = []
