@@ -3,6 +3,8 @@
 Readings can be verified days late and still count, so nothing is dropped by a watermark. The
 state therefore keeps one small row for each distinct reading. On a cluster, choose the RocksDB
 state store (``spark.sql.streaming.stateStore.providerClass``), which needn't hold it in memory.
+The first start fixes the number of state partitions (``spark.sql.shuffle.partitions``); a small
+census needs few.
 """
 
 from __future__ import annotations
