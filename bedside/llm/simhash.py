@@ -70,12 +70,13 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE)
     if steps > 1:
         cells = cells.distinct()
     shared = cells.groupBy("cell").agg(F.count("*").alias("members")).where("members > 1")
-    members = stored(cells.join(shared, "cell"), "simhash-cells")
+    # Spark judges cells by the size of the fingerprints that they come from and would broadcast them, though they are many times as many.
+    members = stored(cells.hint("merge").join(shared, "cell"), "simhash-cells")
 
     few = members.where(F.col("members") <= PAIRWISE).select("cell", "simhash")
     left, right = few.withColumnRenamed("simhash", "a"), few.withColumnRenamed("simhash", "b")
     close = (F.col("a") > F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance)
-    compared = left.join(right, "cell").where(close).select("a", "b")
+    compared = left.hint("merge").join(right, "cell").where(close).select("a", "b")
 
     balls = members.where(F.col("members") > PAIRWISE).select("simhash").distinct().withColumn("centre", F.col("simhash"))
     flips = F.array(F.col("centre"), *[F.col("centre").bitwiseXOR(F.lit(1 << k if k < 63 else -(1 << 63)).cast("long")) for k in range(64)])

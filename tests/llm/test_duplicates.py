@@ -54,6 +54,19 @@ def test_links_connect_all_close_fingerprints(spark, monkeypatch, pairwise):
     assert {v: roots.get(v, v) for v in values} == want
 
 
+def test_cells_are_not_broadcast(spark, monkeypatch):
+    """Cells are many times as many as their fingerprints, so that the driver can't hold them where it holds those."""
+    plans = []
+
+    def stored(df, name):
+        plans.append(df._jdf.queryExecution().sparkPlan().toString())
+        return df
+
+    monkeypatch.setattr(simhash, "stored", stored)
+    stored(link_fingerprints(spark.range(50).withColumnRenamed("id", "simhash")), "links")
+    assert len(plans) == 2 and not any("BroadcastHashJoin" in plan for plan in plans)
+
+
 def test_long_chain_is_one_component(spark):
     chain = spark.range(1, 300).selectExpr("id as a", "id - 1 as b")
     found = connected_components(chain).collect()
