@@ -134,3 +134,21 @@ def test_updates_equal_full_merges(spark, data_dir, scratch):
     assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
     assert result.total_rows == expected.count()
     assert result.discharged_rows == expected.where("isDischarged").count()
+
+
+def test_readings_of_a_long_stay_go_to_several_tasks(spark):
+    stay = spark.range(4000).select(
+        F.lit("C1").alias("cpmrn"), F.lit("1").alias("encounter"), F.timestamp_seconds("id").alias("vitalTimestamp"), F.lit("80").alias("HR"))
+    stored = vitals.conform_history(stay)
+    current = snapshot(spark, [history_row("C1", "1", 1, "80")])
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        for joined in (vitals.within_snapshot(stored, current), vitals.mark_discharged(stored, current)):
+            tasks = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+            assert sum(tasks) == 4000 and max(tasks) < 2400
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
