@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from bedside.operators import vitals
+from bedside.operators import history_stats, vitals
 from bedside.schemas import HISTORY_SCHEMA
 
 VITALS = "array<struct<timestamp:timestamp,daysHR:string,daysRR:string,isVerified:boolean>>"
@@ -152,3 +152,12 @@ def test_readings_of_a_long_stay_go_to_several_tasks(spark):
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+def test_tasks_that_group_readings_grow_in_number(spark, monkeypatch):
+    monkeypatch.setattr(history_stats, "READINGS_PER_TASK", 10)
+    stored = history(spark, [history_row(f"C{k}", "1", k % 24, "80") for k in range(200)])
+    readings = history_stats.counted_readings(stored)
+    assert readings.rdd.getNumPartitions() > 20 and readings.count() == 200
+    again = stored.unionByName(stored.withColumn("HR", F.lit("81")))
+    assert {(r.versions, r.rows) for r in history_stats.corrected_readings(again).collect()} == {(2, 2)}
