@@ -3,8 +3,8 @@
 The census table is read as a stream. Each micro-batch is landed exactly once
 (see ``BatchLanding``); then every capture the manifest lists as complete and
 that is newer than the last one applied is applied, in increasing
-snapshot_id, from the landed rows, as one live run per capture. Each run
-publishes a history version named by its snapshot_id, so after a restart the
+snapshot_id, from the landed rows, with the result of one live run per capture. Each
+capture gets a history version named by its snapshot_id, so after a restart the
 stream skips captures at or below the last applied id and a replayed batch
 adds nothing.
 

@@ -2,7 +2,9 @@
 
 from pyspark.sql import functions as F
 
+from bedside.operators.census import applicable_captures
 from bedside.operators.exports import export_flags
+from bedside.operators.replay import replay_captures
 from bedside.plans import jobs
 from bedside.sources.exports import land, newest_versions, parse_lines
 from bedside.sources.history import read_history
@@ -53,6 +55,31 @@ def test_replaying_applied_captures_adds_nothing(spark, data_dir, scratch):
     assert jobs.apply_captures(spark, census, manifest, store, history) == []
 
 
+def test_each_capture_gets_the_version_of_a_live_run(spark, data_dir, scratch, monkeypatch):
+    """All versions come from one pass over the history; a run for each capture would read it each time."""
+    for folder in ("sf0.001", "odd"):
+        root = data_dir / folder
+        census = spark.read.parquet(str(root / "census_snapshots.parquet"))
+        manifest = spark.read.parquet(str(root / "snapshot_manifest.parquet"))
+        history = read_history(spark, str(root / "vitals_history.parquet"))
+        live, store = VersionedTable(spark, f"{scratch}/{folder}-live"), VersionedTable(spark, f"{scratch}/{folder}")
+        expected = []
+        for capture in applicable_captures(manifest):
+            result = jobs.live_vitals_job(spark, census.where(F.col("snapshot_id") == capture), live,
+                                          None if live.current() else history, capture)
+            if result:
+                expected.append((capture, result.snapshot_rows, result.rows_added, result.total_rows, result.discharged_rows))
+        passes = []
+        with monkeypatch.context() as patch:
+            patch.setattr(jobs, "replay_captures", lambda *args: passes.append(args) or replay_captures(*args))
+            runs = jobs.apply_captures(spark, census, manifest, store, history)
+        assert len(passes) == 1 and len(runs) > 1
+        assert [(r.snapshot_id, r.snapshot_rows, r.rows_added, r.history_rows, r.discharged_rows) for r in runs] == expected
+        assert [v.snapshot_id for v in store.versions()] == [v.snapshot_id for v in live.versions()]
+        for ours, theirs in zip(store.versions(), live.versions()):
+            assert same_rows(spark.read.parquet(ours.path), spark.read.parquet(theirs.path))
+
+
 def test_export_stream_equals_batch_upsert(spark, data_dir, scratch):
     root = data_dir / "sf0.001"
     lines = spark.read.parquet(str(root / "patient_exports.parquet"))
