@@ -1,5 +1,7 @@
 """Plan shape: no Python UDFs, no cartesian products, and no shuffle where none is needed."""
 
+import re
+
 import pytest
 
 from bedside.plans import queries
@@ -35,3 +37,15 @@ def test_filters_reach_the_scan(spark, data_dir):
 def test_history_reports_read_only_the_columns_they_use(spark, data_dir):
     plan = physical_plan(queries.vitals_as_numbers(spark, str(data_dir / "sf0.001")))
     assert "ReadSchema: struct<cpmrn:string,encounter:string,HR:string,RR:string,vitalTimestamp:timestamp>" in plan
+
+
+@pytest.mark.parametrize("name", ["inherit_experiment_flag", "merge_vitals_snapshot"])
+def test_latest_flags_are_aggregated_before_any_join(spark, data_dir, name):
+    """A join of all stored readings would sort the readings of a long stay just to find one flag."""
+    plan = getattr(queries, name)(spark, str(data_dir / "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    lines = plan.splitlines()
+    latest = [n for n, line in enumerate(lines) if re.search(r"Aggregate \[cpmrn#\d+, encounter#\d+\], \[.*max\(", line)]
+    assert latest
+    for n in latest:
+        table = next(m for m in range(n, len(lines)) if "Relation" in lines[m])
+        assert not [line for line in lines[n:table] if "Join" in line]
