@@ -39,7 +39,7 @@ def test_history_reports_read_only_the_columns_they_use(spark, data_dir):
     assert "ReadSchema: struct<cpmrn:string,encounter:string,HR:string,RR:string,vitalTimestamp:timestamp>" in plan
 
 
-@pytest.mark.parametrize("name", ["inherit_experiment_flag", "merge_vitals_snapshot"])
+@pytest.mark.parametrize("name", ["inherit_experiment_flag", "merge_vitals_snapshot", "replay_census_history"])
 def test_latest_flags_are_aggregated_before_any_join(spark, data_dir, name):
     """A join of all stored readings would sort the readings of a long stay just to find one flag."""
     plan = getattr(queries, name)(spark, str(data_dir / "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
