@@ -4,7 +4,8 @@ import re
 
 import pytest
 
-from bedside.plans import queries
+from bedside.operators.replay import sizes_of
+from bedside.plans import jobs, queries
 
 
 def physical_plan(df) -> str:
@@ -49,3 +50,20 @@ def test_latest_flags_are_aggregated_before_any_join(spark, data_dir, name):
     for n in latest:
         table = next(m for m in range(n, len(lines)) if "Relation" in lines[m])
         assert not [line for line in lines[n:table] if "Join" in line]
+
+
+def test_replay_does_not_group_readings_where_they_are_read(spark, data_dir):
+    """Nearly all readings differ, so a group for each would fill the memory of the tasks that read them."""
+    root = str(data_dir / "sf0.001")
+    replay = jobs.replay_census(queries._census(spark, root), queries._manifest(spark, root), queries._history(spark, root))
+    for df in (replay.sizes, replay.history):
+        keys = re.findall(r"Aggregate\(keys=\[(.*?)\], functions", physical_plan(df))
+        assert keys and not [k for k in keys if "vitalTimestamp" in k]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_replay_counts_rows_before_joining_them(spark, data_dir, folder):
+    root = str(data_dir / folder)
+    replay = jobs.replay_census(queries._census(spark, root), queries._manifest(spark, root), queries._history(spark, root))
+    assert sorted(map(str, replay.sizes.collect())) == sorted(map(str, sizes_of(replay.tagged).collect()))
+    assert "hash(vitalTimestamp" not in physical_plan(replay.sizes)
